@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sporeline") -> SparkSession:
+                  app_name: str = "sporeline", driver_memory: str = "8g") -> SparkSession:
     """Return a session configured the way the library expects.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -85,8 +85,7 @@ def classifier(kind: str, **settings):
     """An MLlib classifier reading ``features`` and ``class_encoded``."""
     common = dict(featuresCol="features", labelCol=LABEL)
     if kind == "boosted_trees":
-        return GBTClassifier(lossType="logistic", maxBins=64, cacheNodeIds=True, checkpointInterval=25,
-                             **common, **settings)
+        return GBTClassifier(lossType="logistic", maxBins=64, **common, **settings)
     if kind == "random_forest":
         return RandomForestClassifier(maxBins=64, cacheNodeIds=True, **common, **settings)
     if kind == "decision_tree":
@@ -144,3 +143,37 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     clf = model.stages[-1]
     imp = clf.featureImportances.toArray().tolist()
     return list(zip(assembler.feature_names(), imp))
+
+
+def fit_one_vs_rest(vec: DataFrame, kind: str, classes: list[int], parallelism: int = 4,
+                    label: str = LABEL, **settings) -> list:
+    """One binary model per class (label == k against the rest).
+
+    MLlib's boosted trees are binary only; fitting one model per class,
+    several at once from driver threads, gives a multiclass booster whose
+    scoring stays in JVM expressions (see :func:`one_vs_rest_probabilities`).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(k):
+        data = vec.withColumn(label, (F.col(label) == F.lit(float(k))).cast("double"))
+        return classifier(kind, **settings).fit(data)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, classes))
+
+
+def one_vs_rest_probabilities(models: list, vec: DataFrame, keep: list[str]) -> DataFrame:
+    """Per-class positive probabilities, normalised to sum to 1 (``probs``),
+    and the arg-max class index (``pred_index``)."""
+    out = vec
+    cols = []
+    for i, m in enumerate(models):
+        name = f"_p{i}"
+        out = m.transform(out).withColumn(name, vector_to_array(F.col("probability"))[1]) \
+            .drop("rawPrediction", "probability", "prediction")
+        cols.append(name)
+    total = sum((F.col(c) for c in cols), F.lit(0.0))
+    probs = F.array(*[F.when(total > 0, F.col(c) / total).otherwise(F.lit(1.0 / len(cols))) for c in cols])
+    res = out.select(*keep, probs.alias("probs"))
+    return res.withColumn("pred_index", (F.array_position(F.col("probs"), F.array_max("probs")) - 1).cast("int"))

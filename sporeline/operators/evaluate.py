@@ -11,6 +11,8 @@ distinct scores instead of a global sort.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def _div0(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
+def njoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL (a NULL group such
+    as a missing habitat is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    if how == "full":
+        keyed = [F.coalesce(left[k], renamed[f"_r_{k}"]).alias(k) for k in keys]
+    else:
+        keyed = [left[k].alias(k) for k in keys] if how != "right" else [renamed[f"_r_{k}"].alias(k) for k in keys]
+    rest = [F.col(c) for c in joined.columns if c not in keys and not (c.startswith("_r_") and c[3:] in keys)]
+    return joined.select(*keyed, *rest)
+
+
 def confusion_counts(df: DataFrame, groups: list[str], label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """(groups..., label, prediction, n) over rows with a prediction."""
@@ -36,7 +52,7 @@ def class_stats(conf: DataFrame, groups: list[str]) -> DataFrame:
     pred = conf.groupBy(*groups, F.col("prediction").alias("k")).agg(F.sum("n").alias("predicted"))
     tp = conf.where(F.col("label") == F.col("prediction")).groupBy(*groups, F.col("label").alias("k")).agg(
         F.sum("n").alias("tp"))
-    out = truth.join(pred, [*groups, "k"], "full").join(tp, [*groups, "k"], "left")
+    out = njoin(njoin(truth, pred, [*groups, "k"], "full"), tp, [*groups, "k"], "left")
     out = out.select(*groups, "k", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in ("tp", "predicted", "support")])
     p = _div0(F.col("tp"), F.col("predicted"))
@@ -75,9 +91,9 @@ def binary_metrics(df: DataFrame, groups: list[str], label: str = "label", predi
         F.max(F.when(F.col("support") > 0, F.col("k"))).alias("max_label"))
     pos = F.lit(positive) if positive is not None else F.when(F.col("has1") == 1, F.lit(1)).otherwise(F.col("max_label"))
     chosen = per_group.select(*groups, "rows", "correct", pos.alias("pos"))
-    picked = stats.join(chosen, groups).where(F.col("k") == F.col("pos")).select(
+    picked = njoin(stats, chosen, groups).where(F.col("k") == F.col("pos")).select(
         *groups, "precision", "recall", "f1")
-    return chosen.join(picked, groups, "left").select(
+    return njoin(chosen, picked, groups, "left").select(
         *groups, F.col("rows").cast("bigint").alias("rows"), _div0(F.col("correct"), F.col("rows")).alias("accuracy"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")])
 
@@ -115,7 +131,7 @@ def confusion_matrix(df: DataFrame, groups: list[str], classes: list[int] = (0,
     present = conf.select(*groups).distinct()
     pairs = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("prediction")) for a in classes for b in classes])
     grid = present.select(*groups, F.explode(pairs).alias("_p")).select(*groups, "_p.*")
-    full = grid.join(conf, [*groups, "label", "prediction"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    full = njoin(grid, conf, [*groups, "label", "prediction"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     w = Window.partitionBy(*groups, "label")  # four rows per group
     return full.select(*groups, F.col("label").cast("int").alias("label"),
                        F.col("prediction").cast("int").alias("prediction"), F.col("n").cast("bigint").alias("n"),
@@ -165,7 +181,7 @@ def roc_curve(df: DataFrame, groups: list[str], label: str = "label", score: str
     cum = running_totals(counts, groups, "score", ["pos", "neg"])
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where(
         (F.col("P") > 0) & (F.col("N") > 0))
-    pts = cum.join(totals, groups).select(
+    pts = njoin(cum, totals, groups).select(
         *groups, F.col("score").cast("double").alias("threshold"),
         ((F.col("N") - F.col("cum_neg") + F.col("neg")) / F.col("N")).alias("fpr"),
         ((F.col("P") - F.col("cum_pos") + F.col("pos")) / F.col("P")).alias("tpr"))
@@ -205,9 +221,10 @@ def prediction_stats(df: DataFrame, groups: list[str], score: str = "p", high_co
                      balance_target: float = 0.5) -> DataFrame:
     """Mean and population variance of p, confident share, positive rate."""
     p = F.col(score)
+    low = float(Decimal(1) - Decimal(str(high_conf)))
     agg = df.where(p.isNotNull()).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_p"), F.var_pop(p).alias("var_p"),
-        F.avg(F.when((p > high_conf) | (p < 1 - high_conf), 1.0).otherwise(0.0)).alias("high_conf_share"),
+        F.avg(F.when((p > high_conf) | (p < low), 1.0).otherwise(0.0)).alias("high_conf_share"),
         F.avg(F.when(p > 0.5, 1.0).otherwise(0.0)).alias("positive_rate"))
     return agg.select(*groups, "n", "mean_p", "var_p", "high_conf_share", "positive_rate",
                       (F.col("positive_rate") * (1 - F.col("positive_rate"))).alias("positive_rate_var"),

@@ -30,11 +30,12 @@ BRACKET_ROWS = 200_000
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
-                   value_cols: list[str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                   value_cols: list[str], bucket_rows: int | None = None) -> DataFrame:
     """Add ``cum_<v>`` (inclusive running sum in ``order_col`` order) per group.
 
     ``order_col`` must be unique within each group (aggregate first).
     """
+    bucket_rows = bucket_rows or BUCKET_ROWS
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     # number of cut points per group grows with the group's size
     probs_per_group = sizes.select(

@@ -10,6 +10,8 @@ query until the available input is processed, which lets a bounded input
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,15 @@ from sporeline.sources import store
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stored table read as a file stream (new files are picked up as they land)."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    # a single-file table: watch its folder for files of that name
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_until_idle(query: StreamingQuery) -> None:

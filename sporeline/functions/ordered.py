@@ -20,11 +20,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows a single window partition may hold before we bucket further.
 BUCKET_ROWS = 200_000
+# Most cut points a running total uses (a broadcast array of doubles).
+MAX_CUTS = 65_535
 # Rows of a quantile bracket that may be collected to the driver.
 BRACKET_ROWS = 200_000
 
@@ -33,35 +36,28 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
                    value_cols: list[str], bucket_rows: int | None = None) -> DataFrame:
     """Add ``cum_<v>`` (inclusive running sum in ``order_col`` order) per group.
 
-    ``order_col`` must be unique within each group (aggregate first).
+    ``order_col`` must be numeric and unique within each group (aggregate
+    first).  Rows are cut into order-preserving buckets by global cut
+    points (``percentile_approx``, at most ``MAX_CUTS`` of them, one small
+    broadcast array) placed by binary search; bucket totals per group are
+    prefix-summed in a small table and joined back; a window partitioned
+    by (group, bucket) finishes.  No window ever holds more than about one
+    bucket of rows, however large a single group is.
     """
     bucket_rows = bucket_rows or BUCKET_ROWS
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    # number of cut points per group grows with the group's size
-    probs_per_group = sizes.select(
-        *group_cols,
-        F.greatest(F.lit(0), F.ceil(F.col("_n") / bucket_rows) - 1).cast("int").alias("_k"),
-    )
-    max_k = probs_per_group.agg(F.max("_k")).collect()[0][0] or 0
-    if max_k == 0:
-        w = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        if not group_cols:
-            w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = df.count()
+    k = min(max(math.ceil(n / bucket_rows) - 1, 0), MAX_CUTS)
+    if k == 0:
+        w = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select("*", *[F.sum(v).over(w).alias(f"cum_{v}") for v in value_cols])
-    max_k = min(max_k, 4096)
-    probs = [(i + 1) / (max_k + 1) for i in range(max_k)]
-    cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, probs, 10 * (max_k + 1)).alias("_cuts"))
-    cuts = cuts.select(*group_cols, F.array_distinct("_cuts").alias("_cuts"))
-    tagged = df.join(F.broadcast(cuts), group_cols, "left") if group_cols else df.crossJoin(F.broadcast(cuts))
-    tagged = tagged.withColumn(
-        "_bucket", F.size(F.filter(F.coalesce("_cuts", F.array()), lambda c: c < F.col(order_col)))
-    ).drop("_cuts")
+    probs = [(i + 1) / (k + 1) for i in range(k)]
+    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * (k + 1)))).collect()[0][0]
+    splits = [float("-inf"), *sorted({float(c) for c in cuts if c is not None}), float("inf")]
+    tagged = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket", handleInvalid="keep").transform(
+        df.withColumn("_order", F.col(order_col).cast("double")))
     totals = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    # one row per (group, bucket): a small table
     wb = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    if not group_cols:
-        wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols, "_bucket",
         *[F.coalesce(F.sum(f"_t_{v}").over(wb), F.lit(0)).alias(f"_o_{v}") for v in value_cols])

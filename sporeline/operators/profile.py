@@ -167,9 +167,10 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 def density_curve(df: DataFrame, cols: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, Scott's bandwidth.
 
-    Each value meets the (fixed-size) grid in a map-side aggregation: the
-    grid is an array column, the per-value kernel row is summed with
-    ``aggregate`` partial sums, so no value-by-grid pairs are shuffled.
+    Values are first counted per distinct value; each distinct value then
+    meets the fixed-size grid (an array column, broadcast with the per-column
+    statistics) and the weighted kernel rows are summed per grid point with
+    map-side partial aggregation, so no value-by-grid pairs are shuffled.
     """
     vals = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), nan_to_null(_c(c).cast("double")).alias("x")) for c in cols])
@@ -179,9 +180,10 @@ def density_curve(df: DataFrame, cols: list[str], points: int = 200) -> DataFram
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     idx = F.sequence(F.lit(0), F.lit(points - 1))
     grid_x = F.transform(idx, lambda i: F.col("lo") + (F.col("hi") - F.col("lo")) * i / F.lit(points - 1))
-    joined = vals.join(F.broadcast(stats.withColumn("gx", grid_x)), "column_name")
-    kern = F.transform(F.col("gx"), lambda g: F.exp(-F.pow((g - F.col("x")) / F.col("h"), 2) / 2))
-    # sum the kernel rows element-wise: explode with position and aggregate
+    # repeated values are weighed once: the kernel runs per distinct value
+    distinct = vals.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("w"))
+    joined = distinct.join(F.broadcast(stats.withColumn("gx", grid_x)), "column_name")  # one row per column
+    kern = F.transform(F.col("gx"), lambda g: F.exp(-F.pow((g - F.col("x")) / F.col("h"), 2) / 2) * F.col("w"))
     exploded = joined.select("column_name", F.posexplode(kern).alias("grid_index", "k"))
     sums = exploded.groupBy("column_name", "grid_index").agg(F.sum("k").alias("ksum"))
     grid = stats.select("column_name", "n", "h", F.posexplode(grid_x).alias("grid_index", "x"))

@@ -67,14 +67,25 @@ def trained_on_prepared(spark: SparkSession, root: str, kind: str) -> tuple[Pipe
     return REG.fit_or_load(spark, key, fit)
 
 
+def preparation_stages(model: PipelineModel) -> PipelineModel:
+    """The preparation part of a scoring pipeline (the stages before the fill)."""
+    stages = []
+    for st in model.stages:
+        if isinstance(st, FT.FillModel):
+            break
+        stages.append(st)
+    return PipelineModel(stages)
+
+
 def _features(model: PipelineModel) -> list[str]:
     return next(s for s in model.stages if isinstance(s, TR.FeatureAssembler)).feature_names()
 
 
-def _scored_part(spark, root, model: PipelineModel, part: str) -> DataFrame:
+def _scored_part(spark, root, model: PipelineModel, part: str, data: DataFrame | None = None) -> DataFrame:
     """Score the raw rows of one part of the prepared split (filter off)."""
     df = specimens(spark, root)
-    _, data = prepared_split(df)
+    if data is None:
+        _, data = prepared_split(df)
     rows = df.join(_ids(data, part), "id", "left_semi")
     scored = TR.score(R.scoring_model(model), rows, ["id"])
     return scored.join(C.encode_target(rows).select("id", F.col(LABEL).alias("label")), "id")
@@ -120,11 +131,12 @@ def train_logistic(spark: SparkSession, root: str, C_value: float = 1.0) -> Data
     return spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, coefficient double")
 
 
-def overfit_frame(spark, root, kind="boosted_trees") -> DataFrame:
+def overfit_frame(spark, root, kind="boosted_trees", data: DataFrame | None = None) -> DataFrame:
     model, _ = trained_on_prepared(spark, root, kind)
-    tr = _scored_part(spark, root, model, "train").withColumn("part", F.lit("train"))
-    te = _scored_part(spark, root, model, "test").withColumn("part", F.lit("test"))
-    both = tr.unionByName(te)
+    if data is None:
+        _, data = prepared_split(specimens(spark, root))
+    both = _scored_part(spark, root, model, "train", data).withColumn("part", F.lit("train")).unionByName(
+        _scored_part(spark, root, model, "test", data).withColumn("part", F.lit("test")))
     acc = both.groupBy().agg(
         F.avg(F.when(F.col("part") == "train", (F.col("pred") == F.col("label")).cast("double"))).alias("train_accuracy"),
         F.avg(F.when(F.col("part") == "test", (F.col("pred") == F.col("label")).cast("double"))).alias("test_accuracy"))
@@ -140,10 +152,11 @@ def overfit_gap(spark: SparkSession, root: str) -> DataFrame:
 def deployment_gate(spark: SparkSession, root: str) -> DataFrame:
     """Release decision for the boosted-tree model."""
     model, _ = trained_on_prepared(spark, root, "boosted_trees")
-    test = _scored_part(spark, root, model, "test").withColumnRenamed("pred", "prediction")
+    _, data = prepared_split(specimens(spark, root))
+    test = _scored_part(spark, root, model, "test", data).withColumnRenamed("pred", "prediction")
     m = EV.binary_metrics(test.withColumn("_g", F.lit(1)), ["_g"]).drop("rows")
     conf = test.agg(F.avg(((F.col("p1") > 0.8) | (F.col("p1") < 0.2)).cast("double")).alias("high_conf_share"))
-    gap = overfit_frame(spark, root).select("gap")
+    gap = overfit_frame(spark, root, data=data).select("gap")
     out = m.crossJoin(gap).crossJoin(conf)  # one-row frames
     ready = ((F.col("accuracy") > 0.95) & (F.col("precision") > 0.95) & (F.col("recall") > 0.95)
              & (F.col("gap") < 0.10) & (F.col("high_conf_share") > 0.80))
@@ -236,9 +249,7 @@ def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     train = raw.join(split.where(F.col("split") == "train").select("id"), "id", "left_semi")
     test = raw.join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
     model, meta = onehot_pipeline(spark, root)
-    prepared_train = TR.prepare(PipelineModel([s for s in model.stages
-                                               if not isinstance(s, (FT.FillModel, TR.FeatureAssembler))][:-1]),
-                                train)
+    prepared_train = preparation_stages(model).transform(train)
     check = PR.sanity_checks(prepared_train, [c for c in prepared_train.columns if c not in ("id", LABEL)]).collect()[0]
     if not check["ok"]:
         log.warning("sanity checks failed: %s", check.asDict())

@@ -215,7 +215,7 @@ def recipe_exploratory_frame(df: DataFrame, seed: int = P.SEED) -> DataFrame:
     x = C.drop_columns(renamed)
     x = FT.SampleImputer(P.SAMPLE_IMPUTED, seed=seed, nullOnly=True).fit(x).transform(x)
     codes = FT.LabelIndexer(["class", *P.FLAGS], outputSuffix="_encoded").fit(x)
-    x = codes.transform(x).withColumnRenamed("class_encoded", "class_encoded")
+    x = codes.transform(x)
     x = FT.RareCollapser(P.RARE_COLLAPSED, minCount=P.RARE_THRESHOLD).fit(x).transform(x)
     PR.require_quality(x, P.MIN_ROWS, P.MIN_COLS, P.MAX_ROWS)
     x = FT.ZScoreFilter(P.MEASUREMENTS, threshold=P.Z_THRESHOLD, keepUndefined=True).fit(x).transform(x)
@@ -322,18 +322,15 @@ def lineage_counts(spark: SparkSession, root: str) -> DataFrame:
     zfilter = next(s for s in model.stages if isinstance(s, FT.ZScoreFilterModel))
     before = PipelineModelPrefix(model, zfilter).transform(df)
     counts = before.agg(F.count(F.lit(1)).alias("n_in"),
-                        F.count(F.when(zfilter.predicate(), 1)).alias("n_out"))
+                        F.count(F.when(zfilter.predicate(), 1)).alias("n_out")).collect()[0]
     steps = ["drop_columns", "encode_target_flags", "impute_sample", "collapse_rare", "zscore_filter", "one_hot"]
-    rows = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("step_order"), F.lit(s).alias("processing_step"),
-                 (F.col("n_out") if i > 4 else F.col("n_in")).alias("input_records"),
-                 (F.col("n_out") if i >= 4 else F.col("n_in")).alias("output_records"))
-        for i, s in enumerate(steps)])).alias("s")).select("s.*")
-    run_id = uuid.uuid4().hex
-    rows.cache()
-    rows.withColumn("run_id", F.lit(run_id)).withColumn("created_at", F.current_timestamp()) \
+    n_in, n_out = counts["n_in"], counts["n_out"]
+    rows = [(i + 1, step, n_out if i > 4 else n_in, n_out if i >= 4 else n_in) for i, step in enumerate(steps)]
+    out = spark.createDataFrame(rows, "step_order int, processing_step string, input_records long, "
+                                      "output_records long")
+    out.withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("created_at", F.current_timestamp()) \
         .write.mode("append").parquet(work_dir(spark, "lineage", fresh=False) + "/lineage_counts")
-    return rows
+    return out
 
 
 class PipelineModelPrefix:

@@ -47,14 +47,18 @@ def confusion_counts(df: DataFrame, groups: list[str], label: str = "label",
 
 
 def class_stats(conf: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group and class: tp, predicted, support, precision, recall, f1."""
-    truth = conf.groupBy(*groups, F.col("label").alias("k")).agg(F.sum("n").alias("support"))
-    pred = conf.groupBy(*groups, F.col("prediction").alias("k")).agg(F.sum("n").alias("predicted"))
-    tp = conf.where(F.col("label") == F.col("prediction")).groupBy(*groups, F.col("label").alias("k")).agg(
-        F.sum("n").alias("tp"))
-    out = njoin(njoin(truth, pred, [*groups, "k"], "full"), tp, [*groups, "k"], "left")
-    out = out.select(*groups, "k", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                     for c in ("tp", "predicted", "support")])
+    """Per group and class: tp, predicted, support, precision, recall, f1.
+
+    Each confusion cell contributes to its true class (support, tp) and to
+    its predicted class (predicted); one aggregation over the small
+    confusion table gives all three, with no self-joins.
+    """
+    cells = conf.select(*groups, F.explode(F.array(
+        F.struct(F.col("label").alias("k"), F.col("n").alias("support"), F.lit(0).cast("bigint").alias("predicted"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0).cast("bigint").alias("tp")),
+        F.struct(F.col("prediction").alias("k"), F.lit(0).cast("bigint").alias("support"),
+                 F.col("n").alias("predicted"), F.lit(0).cast("bigint").alias("tp")))).alias("_c")).select(*groups, "_c.*")
+    out = cells.groupBy(*groups, "k").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "predicted", "support")])
     p = _div0(F.col("tp"), F.col("predicted"))
     r = _div0(F.col("tp"), F.col("support"))
     return out.select(*groups, "k", "tp", "predicted", "support", p.alias("precision"), r.alias("recall"),
@@ -85,17 +89,18 @@ def binary_metrics(df: DataFrame, groups: list[str], label: str = "label", predi
     the largest label present (or ``positive`` when given).  0/0 gives 0.
     """
     stats = class_stats(confusion_counts(df, groups, label, prediction), groups)
-    per_group = stats.groupBy(*groups).agg(
-        F.sum("support").alias("rows"), F.sum("tp").alias("correct"),
-        F.max(F.when(F.col("k") == 1, 1)).alias("has1"),
-        F.max(F.when(F.col("support") > 0, F.col("k"))).alias("max_label"))
-    pos = F.lit(positive) if positive is not None else F.when(F.col("has1") == 1, F.lit(1)).otherwise(F.col("max_label"))
-    chosen = per_group.select(*groups, "rows", "correct", pos.alias("pos"))
-    picked = njoin(stats, chosen, groups).where(F.col("k") == F.col("pos")).select(
-        *groups, "precision", "recall", "f1")
-    return njoin(chosen, picked, groups, "left").select(
+    g = Window.partitionBy(*[F.col(c) for c in groups])  # the few classes of one group
+    has1 = F.max(F.when(F.col("k") == 1, 1)).over(g)
+    max_label = F.max(F.when(F.col("support") > 0, F.col("k"))).over(g)
+    pos = F.lit(positive) if positive is not None else F.when(has1 == 1, F.lit(1)).otherwise(max_label)
+    ranked = stats.select("*", F.sum("support").over(g).alias("rows"), F.sum("tp").over(g).alias("correct"),
+                          pos.alias("pos"))
+    per_group = ranked.groupBy(*groups).agg(
+        F.first("rows").alias("rows"), F.first("correct").alias("correct"),
+        F.max(F.when(F.col("k") == F.col("pos"), F.struct("precision", "recall", "f1"))).alias("_m"))
+    return per_group.select(
         *groups, F.col("rows").cast("bigint").alias("rows"), _div0(F.col("correct"), F.col("rows")).alias("accuracy"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")])
+        *[F.coalesce(F.col(f"_m.{c}"), F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")])
 
 
 def classification_report(df: DataFrame, groups: list[str], label: str = "label",

@@ -52,9 +52,12 @@ def _ids(data: DataFrame, part: str) -> DataFrame:
     return data.where(F.col("split") == part).select("id")
 
 
-def trained_on_prepared(spark: SparkSession, root: str, kind: str) -> tuple[PipelineModel, dict]:
-    """Model of ``kind`` trained on the train part of the prepared split
-    (registered; fitted on first use)."""
+def trained_on_prepared(spark: SparkSession, root: str, kind: str,
+                        refit: bool = False) -> tuple[PipelineModel, dict]:
+    """Model of ``kind`` trained on the train part of the prepared split.
+
+    Training jobs refit and register it; scoring and evaluation jobs load
+    the registered model (fitting it only when none is registered)."""
     settings = SETTINGS[kind]
     key = REG.model_key(spark, root, ["field_specimens"],
                         {"job": "prepared_split", "kind": kind, "settings": settings, "v": SPEC_VERSION})
@@ -64,7 +67,7 @@ def trained_on_prepared(spark: SparkSession, root: str, kind: str) -> tuple[Pipe
         train = data.where(F.col("split") == "train").drop("split")
         model = TR.fit_on_prepared(prep, train, kind, P.MEASUREMENTS, **settings)
         return model, {"features": _features(model), "kind": kind, "settings": settings}
-    return REG.fit_or_load(spark, key, fit)
+    return REG.fit_or_load(spark, key, fit, refit=refit)
 
 
 def preparation_stages(model: PipelineModel) -> PipelineModel:
@@ -92,7 +95,7 @@ def _scored_part(spark, root, model: PipelineModel, part: str, data: DataFrame |
 
 
 def _train_and_score(spark, root, kind) -> DataFrame:
-    model, _ = trained_on_prepared(spark, root, kind)
+    model, _ = trained_on_prepared(spark, root, kind, refit=True)
     return _scored_part(spark, root, model, "test").select("id", "pred", "p1")
 
 
@@ -221,7 +224,8 @@ def score_raw(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ end-to-end runs
 
-def onehot_pipeline(spark: SparkSession, root: str, fresh: bool = False) -> tuple[PipelineModel, dict]:
+def onehot_pipeline(spark: SparkSession, root: str, fresh: bool = False,
+                    refit: bool = False) -> tuple[PipelineModel, dict]:
     """Recipe fitted on the train part of a stratified split of the raw
     specimens, plus boosted trees: the registered scoring pipeline."""
     settings = P.GBT_SETTINGS
@@ -237,7 +241,7 @@ def onehot_pipeline(spark: SparkSession, root: str, fresh: bool = False) -> tupl
         return model, {"features": _features(model), "settings": settings}
     if fresh:
         return fit()
-    return REG.fit_or_load(spark, key, fit)
+    return REG.fit_or_load(spark, key, fit, refit=refit)
 
 
 def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +252,7 @@ def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     raw = specimens(spark, root)
     train = raw.join(split.where(F.col("split") == "train").select("id"), "id", "left_semi")
     test = raw.join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
-    model, meta = onehot_pipeline(spark, root)
+    model, meta = onehot_pipeline(spark, root, refit=True)
     prepared_train = preparation_stages(model).transform(train)
     check = PR.sanity_checks(prepared_train, [c for c in prepared_train.columns if c not in ("id", LABEL)]).collect()[0]
     if not check["ok"]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 
 import uuid
 from collections.abc import Callable
@@ -52,35 +53,54 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def save_atomic(spark: SparkSession, model: PipelineModel, path: str, extra: dict | None = None) -> None:
-    """Save ``model`` (and a JSON sidecar) to ``path`` via a rename."""
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    model.write().save(f"{tmp}/model")
+    """Save ``model`` (and a JSON sidecar) as a new version under ``path``
+    and then point ``path/_CURRENT`` at it, so readers never see a
+    partial model and a newer fit replaces an older one."""
+    version = f"v-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/{version}/model")
     if extra is not None:
-        spark.createDataFrame([(json.dumps(extra),)], "meta string").coalesce(1).write.text(f"{tmp}/meta")
-    fs, _ = _fs(spark, tmp)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)):
-        if not exists(spark, path):
-            raise OSError(f"could not publish model to {path}")
+        spark.createDataFrame([(json.dumps(extra),)], "meta string").coalesce(1).write.text(
+            f"{path}/{version}/meta")
+    if "://" not in path:
+        tmp = f"{path}/_CURRENT.{uuid.uuid4().hex}"
+        with open(tmp, "w") as fh:
+            fh.write(version)
+        os.replace(tmp, f"{path}/_CURRENT")
+    else:
+        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/_CURRENT")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    pointer = f"{path}/_CURRENT"
+    if "://" not in path:
+        if not os.path.exists(pointer):
+            return None
+        with open(pointer) as fh:
+            return f"{path}/{fh.read().strip()}"
+    if not exists(spark, pointer):
+        return None
+    return f"{path}/{spark.read.text(pointer).collect()[0][0].strip()}"
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    model = PipelineModel.load(f"{path}/model")
+    """Load the current version saved under ``path``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no model saved under {path}")
+    model = PipelineModel.load(f"{version}/model")
     meta = {}
-    if exists(spark, f"{path}/meta"):
-        meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
+    if exists(spark, f"{version}/meta"):
+        meta = json.loads(spark.read.text(f"{version}/meta").collect()[0][0])
     return model, meta
 
 
-def fit_or_load(spark: SparkSession, key: str,
-                fit: Callable[[], tuple[PipelineModel, dict]]) -> tuple[PipelineModel, dict]:
-    """Load the registered model under ``key``, fitting and registering it when absent."""
+def fit_or_load(spark: SparkSession, key: str, fit: Callable[[], tuple[PipelineModel, dict]],
+                refit: bool = False) -> tuple[PipelineModel, dict]:
+    """The model registered under ``key``; fitted and registered when absent
+    or when ``refit`` asks for a new fit (training jobs always refit)."""
     path = registry_path(spark, key)
-    if exists(spark, f"{path}/model"):
+    if not refit and current_version(spark, path) is not None:
         return load(spark, path)
     model, meta = fit()
     save_atomic(spark, model, path, meta)
-    return load(spark, path)
-
-
-
+    return model, meta

@@ -68,8 +68,9 @@ def col_style_c(c: Column) -> Column:
 
 
 def is_decimal_text(c: Column) -> Column:
-    """True when the text is a plain decimal number with '.' as the point."""
-    return c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    """True when the text is a plain decimal number with '.' as the point
+    (an optional sign, digits, an optional fraction; no exponent)."""
+    return c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
 
 
 __all__ = [

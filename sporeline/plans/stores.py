@@ -101,3 +101,24 @@ def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
     """Stored metrics of each pair of consecutive versions of every model."""
     return compare_versions(read_table(spark, root, "model_metrics"))
 
+
+
+def label_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How often ground truth is corrected: per labelled record, the number
+    of distinct versions and of distinct normalised labels over its change
+    log, summarised as records, corrected records and their share.
+
+    Labels are trimmed and lower-cased; NULL counts as no label.  One
+    grouped aggregation per record (partial, so a record with many versions
+    never gathers them in one place), then one global aggregation.
+    """
+    changes = records(spark, root).select(
+        "id", "updated_at", F.lower(F.regexp_replace("class_label", r"^\s+|\s+$", "")).alias("label"))
+    per_id = changes.groupBy("id").agg(F.count_distinct("updated_at").alias("versions"),
+                                       F.count_distinct("label").alias("labels"))
+    return per_id.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("versions") > 1).alias("revised_records"),
+        F.count_if(F.col("labels") > 1).alias("corrected_records")).select(
+        "records", "revised_records", "corrected_records",
+        (F.col("corrected_records") / F.col("records")).alias("corrected_share"))

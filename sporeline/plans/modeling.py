@@ -24,7 +24,7 @@ from sporeline.operators import train as TR
 from sporeline.plans import presets as P
 from sporeline.plans import recipes as R
 from sporeline.plans.prepare import specimens
-from sporeline.session import work_dir
+from sporeline.session import materialize, work_dir
 from sporeline.sources import models as REG
 
 log = logging.getLogger(__name__)
@@ -138,8 +138,9 @@ def overfit_frame(spark, root, kind="boosted_trees", data: DataFrame | None = No
     model, _ = trained_on_prepared(spark, root, kind)
     if data is None:
         _, data = prepared_split(specimens(spark, root))
-    both = _scored_part(spark, root, model, "train", data).withColumn("part", F.lit("train")).unionByName(
-        _scored_part(spark, root, model, "test", data).withColumn("part", F.lit("test")))
+    both = materialize(spark, _scored_part(spark, root, model, "train", data).withColumn("part", F.lit("train"))
+                       .unionByName(_scored_part(spark, root, model, "test", data).withColumn("part", F.lit("test"))),
+                       "overfit_scores")
     acc = both.groupBy().agg(
         F.avg(F.when(F.col("part") == "train", (F.col("pred") == F.col("label")).cast("double"))).alias("train_accuracy"),
         F.avg(F.when(F.col("part") == "test", (F.col("pred") == F.col("label")).cast("double"))).alias("test_accuracy"))
@@ -156,7 +157,8 @@ def deployment_gate(spark: SparkSession, root: str) -> DataFrame:
     """Release decision for the boosted-tree model."""
     model, _ = trained_on_prepared(spark, root, "boosted_trees")
     _, data = prepared_split(specimens(spark, root))
-    test = _scored_part(spark, root, model, "test", data).withColumnRenamed("pred", "prediction")
+    test = materialize(spark, _scored_part(spark, root, model, "test", data), "gate_scores").withColumnRenamed(
+        "pred", "prediction")
     m = EV.binary_metrics(test.withColumn("_g", F.lit(1)), ["_g"]).drop("rows")
     conf = test.agg(F.avg(((F.col("p1") > 0.8) | (F.col("p1") < 0.2)).cast("double")).alias("high_conf_share"))
     gap = overfit_frame(spark, root, data=data).select("gap")
@@ -257,8 +259,9 @@ def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     check = PR.sanity_checks(prepared_train, [c for c in prepared_train.columns if c not in ("id", LABEL)]).collect()[0]
     if not check["ok"]:
         log.warning("sanity checks failed: %s", check.asDict())
-    scored = TR.score(R.scoring_model(model), test, ["id"]).join(
-        C.encode_target(test).select("id", F.col(LABEL).alias("label")), "id").withColumnRenamed("pred", "prediction")
+    scored = materialize(spark, TR.score(R.scoring_model(model), test, ["id"]).join(
+        C.encode_target(test).select("id", F.col(LABEL).alias("label")), "id"), "end_to_end_scores").withColumnRenamed(
+        "pred", "prediction")
     metrics = EV.weighted_metrics(scored.withColumn("_g", F.lit(1)), ["_g"])
     shares = scored.agg(F.avg((F.col("label") == 1).cast("double")).alias("share_1"))
     n_train = prepared_train.agg(F.count(F.lit(1)).alias("n_train"))

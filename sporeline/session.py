@@ -71,3 +71,12 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` to a fresh folder under the work directory and read it
+    back: cuts the lineage (a fitted model inside a plan is not re-applied
+    by every later action) and survives executor loss, unlike a cache."""
+    path = work_dir(spark, name) + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -117,7 +117,7 @@ def collapse_rare(spark: SparkSession, root: str, min_count: int = P.RARE_THRESH
     df = specimens(spark, root)
     model = FT.RareCollapser(P.RARE_COLLAPSED, minCount=min_count).fit(df)
     out_dir = work_dir(spark, "collapse_rare")
-    FT.collapsed_values(df, P.RARE_COLLAPSED, min_count).write.mode("overwrite").parquet(out_dir + "/collapsed")
+    FT.collapsed_values(df, P.RARE_COLLAPSED, min_count).write.parquet(out_dir + "/collapsed")
     return model.transform(df).select("id", *P.RARE_COLLAPSED)
 
 
@@ -183,7 +183,7 @@ def recipe_onehot(spark: SparkSession, root: str) -> DataFrame:
     model.write().overwrite().save(target + "/pipeline")
     features = C.select_features(out)
     spark.createDataFrame([(json.dumps(features),)], "features string").coalesce(1) \
-        .write.mode("overwrite").text(target + "/feature_list")
+        .write.text(target + "/feature_list")
     return out
 
 

@@ -114,9 +114,9 @@ def export_splits(spark: SparkSession, df: DataFrame, target: str, test_share=0.
     data = vec.join(split, "id")
     for part in ("train", "test"):
         rows = data.where(F.col("split") == part)
-        rows.select("id", "features").write.mode("overwrite").parquet(f"{target}/X_{part}")
-        rows.select("id", LABEL).write.mode("overwrite").parquet(f"{target}/y_{part}")
-    spark.createDataFrame([(json.dumps(names),)], "names string").coalesce(1).write.mode("overwrite") \
+        rows.select("id", "features").write.parquet(f"{target}/X_{part}")
+        rows.select("id", LABEL).write.parquet(f"{target}/y_{part}")
+    spark.createDataFrame([(json.dumps(names),)], "names string").coalesce(1).write \
         .text(f"{target}/feature_names")
     shapes = []
     for out in ("X_train", "X_test", "y_train", "y_test"):

@@ -10,14 +10,12 @@ to the driver, so each fit checks their size against ``maxLevels``.
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sporeline.functions.keyhash import key_uniform
 from sporeline.functions.ordered import exact_quantiles
@@ -566,4 +564,3 @@ class ZScoreFilter(_Base):
         return self._model(_moments(df, self.present(df)))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "json", "math", "T"}]

@@ -7,7 +7,6 @@ that only score or evaluate a model load it instead of refitting.
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.ml import PipelineModel

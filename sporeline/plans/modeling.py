@@ -47,6 +47,15 @@ def prepared_split(df: DataFrame, test_share=0.2, seed: int = P.SEED) -> tuple[P
     return prep, prepared.join(split.select("id", "split"), "id")
 
 
+def split_of_model(model: PipelineModel, df: DataFrame, test_share=0.2, seed: int = P.SEED) -> DataFrame:
+    """The prepared split a registered model was trained on, rebuilt from
+    the model's own fitted preparation (no refit of the recipe): the
+    outlier filter and the split depend only on that state and the keys."""
+    prepared = preparation_stages(model).transform(df)
+    split = SP.split_stratified(prepared.select("id", LABEL), LABEL, test_share, seed)
+    return prepared.join(split.select("id", "split"), "id")
+
+
 def _ids(data: DataFrame, part: str) -> DataFrame:
     return data.where(F.col("split") == part).select("id")
 
@@ -87,7 +96,7 @@ def _scored_part(spark, root, model: PipelineModel, part: str, data: DataFrame |
     """Score the raw rows of one part of the prepared split (filter off)."""
     df = specimens(spark, root)
     if data is None:
-        _, data = prepared_split(df)
+        data = split_of_model(model, df)
     rows = df.join(_ids(data, part), "id", "left_semi")
     scored = TR.score(R.scoring_model(model), rows, ["id"])
     return scored.join(C.encode_target(rows).select("id", F.col(LABEL).alias("label")), "id")
@@ -136,7 +145,7 @@ def train_logistic(spark: SparkSession, root: str, C_value: float = 1.0) -> Data
 def overfit_frame(spark, root, kind="boosted_trees", data: DataFrame | None = None) -> DataFrame:
     model, _ = trained_on_prepared(spark, root, kind)
     if data is None:
-        _, data = prepared_split(specimens(spark, root))
+        data = split_of_model(model, specimens(spark, root))
     both = materialize(spark, _scored_part(spark, root, model, "train", data).withColumn("part", F.lit("train"))
                        .unionByName(_scored_part(spark, root, model, "test", data).withColumn("part", F.lit("test"))),
                        "overfit_scores")
@@ -155,7 +164,7 @@ def overfit_gap(spark: SparkSession, root: str) -> DataFrame:
 def deployment_gate(spark: SparkSession, root: str) -> DataFrame:
     """Release decision for the boosted-tree model."""
     model, _ = trained_on_prepared(spark, root, "boosted_trees")
-    _, data = prepared_split(specimens(spark, root))
+    data = split_of_model(model, specimens(spark, root))
     test = materialize(spark, _scored_part(spark, root, model, "test", data), "gate_scores").withColumnRenamed(
         "pred", "prediction")
     m = EV.binary_metrics(test.withColumn("_g", F.lit(1)), ["_g"]).drop("rows")

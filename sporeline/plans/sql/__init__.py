@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating what several jobs return, used as test oracles.
 
 Each ``<job>.sql`` file computes the result of the job of the same name
 from the stored tables registered as views under their own names; the

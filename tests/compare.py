@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB oracle query over the same tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def assert_same(spark_df, ref: pd.DataFrame, rel: float = 1e-6, abs_tol: float =
     assert not missing, f"columns missing from the Spark result: {missing}"
     a = sorted(rows_of(got, cols), key=_key)
     b = sorted(rows_of(ref, cols), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
     for x, y in zip(a, b):
         for c, u, v in zip(cols, x, y):
             if isinstance(u, float) or isinstance(v, float):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,10 +148,14 @@ def accuracy_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row per model: metrics, stability, calibration, overall score, bands."""
-    lp = _lp(spark, root)
+    # the labelled join feeds three metric families: keep it after its first
+    # computation (blocks lost with an executor are recomputed from lineage)
+    lp = _lp(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = EV.binary_metrics(lp, ["model_type"]).drop("rows")
     auc = EV.roc_auc(lp, ["model_type"]).select("model_type", "auc")
-    stab = _stability(spark, root).select("model_type", "stability_score", "calibration_error")
+    stats = EV.prediction_stats(logs(spark, root).withColumnRenamed("prediction_probability", "p"), ["model_type"])
+    stab = EV.stability_checks(stats, EV.calibration_error(lp, ["model_type"]), ["model_type"]).select(
+        "model_type", "stability_score", "calibration_error")
     j = _models(spark, root).join(metrics, "model_type", "left").join(auc, "model_type", "left") \
         .join(stab, "model_type", "left")
     parts = ["accuracy", "precision", "recall", "f1", "auc"]

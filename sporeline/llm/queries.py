@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.llm import decontaminate, mixing, quality, sharding
+from sporeline.llm import decontaminate, mixing, quality, sharding, similarity
 from sporeline.sources.tables import read_table
 
 
@@ -48,3 +48,9 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     items = F.array_sort(F.transform("leaks.items", lambda i: i.cast("string")))
     return found.select("doc_id", "leaks.n_words", "leaks.n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 or more on three-word shingles."""
+    found = similarity.similar_documents(read_table(spark, root, "documents"), similarity.Rule(words=3, percent=90))
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "n_links")

@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporeline.llm import words as W
@@ -32,9 +32,9 @@ from sporeline.llm.tables import components, ship_code
 from sporeline.session import materialize
 
 #: Tokens seen so often among COUNTED tokens in a row count as frequent; at most MOST_FREQUENT of them.
-OFTEN, COUNTED, MOST_FREQUENT = 4, 4_000_000, 500_000
+OFTEN, COUNTED, MOST_FREQUENT = 2, 4_000_000, 500_000
 #: Blocks of a large cluster hold about so many tokens.
-BLOCK_TOKENS = 250_000
+BLOCK_TOKENS = 500_000
 
 
 class Rule(NamedTuple):
@@ -130,7 +130,9 @@ def _keys(rule: Rule, common) -> Callable:
         for _, tokens, first, node in text_sets(batches, rule):
             frequent = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
             found = [_prefix_keys(tokens[a:b], frequent[a:b], rule) if b - a >= rule.smallest else tokens[:0] for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(node, [len(f) for f in found]).view(np.int64))], ["key", "node"])
+            times = [len(f) for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(node, times).view(np.int64)),
+                                              pa.array(np.repeat(np.diff(first), times).astype(np.int32))], ["key", "node", "size"])
     return keys
 
 
@@ -177,6 +179,23 @@ def _compare(rule: Rule) -> Callable:
     return compare
 
 
+def _band(rule: Rule) -> Column:
+    """Number the sizes of sets so that similar sets are in the same band or neighbouring ones."""
+    # A little wider than the threshold asks for, so that rounding never parts similar sizes by two bands.
+    return F.floor(F.log("size") / (-math.log(min(rule.percent, 99) / 100) * 1.001)).cast("int")
+
+
+def _clusters(keys: DataFrame, rule: Rule) -> DataFrame:
+    """Components of sets that share keys and may be similar by size: ``node`` and ``component``."""
+    several = [F.min("node").alias("hub"), F.max("node").alias("_last")]
+    shared = keys.groupBy("key").agg(*several).where("hub != _last").select("key")
+    # A set stands in its own band and in the next, so neighbours by size meet in one of them.
+    met = materialize(keys.sparkSession, keys.join(shared, "key").withColumn("band", _band(rule)), "met")
+    met = met.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    hubs = met.groupBy("key", "band").agg(*several).where("hub != _last").drop("_last")
+    return components(met.join(hubs, ["key", "band"]).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+
+
 def _blocks(sets: DataFrame, rule: Rule) -> DataFrame:
     """Add ``block`` and ``part``: every two sets of a cluster that may link meet in one block.
 
@@ -184,9 +203,7 @@ def _blocks(sets: DataFrame, rule: Rule) -> DataFrame:
     band or neighbouring ones, and bands are dealt into parts.  Each two parts
     that may hold similar sets are a block.
     """
-    # A little wider than the threshold asks for, so that rounding parts no two similar sizes by two bands.
-    band = F.floor(F.log("size") / (-math.log(min(rule.percent, 99) / 100) * 1.001)).cast("int")
-    banded = sets.withColumn("band", band)
+    banded = sets.withColumn("band", _band(rule))
     totals = banded.groupBy("cluster", "band").agg(F.sum("size").alias("_tokens"))
     parts = (totals.withColumn("_all", F.sum("_tokens").over(Window.partitionBy("cluster")))
              .withColumn("_band", F.when(F.col("_all") > BLOCK_TOKENS, F.col("band")).otherwise(-1))
@@ -214,9 +231,8 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     often = texts.mapInArrow(_often(rule), "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     common = np.array([r[0] for r in often.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).select("token").toLocalIterator()], dtype=np.int64)
     known = spark.sparkContext.broadcast(np.sort(common.view(np.uint64)))
-    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long"), "keys")
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub != _last").drop("_last")
-    clusters = components(keys.join(shared, "key").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long, size int"), "keys")
+    clusters = _clusters(keys, rule)
     chosen = (members.join(clusters, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("cluster")))
     sets = materialize(spark, texts.join(chosen, "doc_id").select("text", "node", "cluster")
                        .mapInArrow(_wanted_sets(rule), "cluster long, node long, size long, tokens binary"), "sets")

@@ -79,4 +79,6 @@ def materialize(spark: SparkSession, df, name: str):
     by every later action) and survives executor loss, unlike a cache."""
     path = work_dir(spark, name) + "/data"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    written.written_to = path
+    return written

@@ -26,15 +26,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sporeline.llm import words as W
-from sporeline.llm.tables import components, ship_code
+from sporeline.llm.tables import components, discard, ship_code
 from sporeline.session import materialize
 
 #: Tokens seen so often among COUNTED tokens in a row count as frequent; at most MOST_FREQUENT of them.
 OFTEN, COUNTED, MOST_FREQUENT = 2, 4_000_000, 500_000
 #: Blocks of a large cluster hold about so many tokens.
 BLOCK_TOKENS = 500_000
+#: Up to so many clustered sets, their short rows go to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 class Rule(NamedTuple):
@@ -130,9 +133,8 @@ def _keys(rule: Rule, common) -> Callable:
         for _, tokens, first, node in text_sets(batches, rule):
             frequent = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
             found = [_prefix_keys(tokens[a:b], frequent[a:b], rule) if b - a >= rule.smallest else tokens[:0] for a, b in zip(first[:-1], first[1:])]
-            times = [len(f) for f in found]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(node, times).view(np.int64)),
-                                              pa.array(np.repeat(np.diff(first), times).astype(np.int32))], ["key", "node", "size"])
+            owner = np.repeat(node, [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owner.view(np.int64))], ["key", "node"])
     return keys
 
 
@@ -141,8 +143,8 @@ def _wanted_sets(rule: Rule) -> Callable:
         for part, tokens, first, node in text_sets(batches, rule):
             at = np.flatnonzero(part.column("node").to_numpy() == node.view(np.int64))
             tokens = [tokens[first[i]: first[i + 1]].tobytes() for i in at]
-            yield pa.RecordBatch.from_arrays([part.column("cluster").take(pa.array(at)), pa.array(node[at].view(np.int64)),
-                                              pa.array(np.diff(first)[at]), pa.array(tokens, pa.binary())], ["cluster", "node", "size", "tokens"])
+            yield pa.RecordBatch.from_arrays([part.column("blocks").take(pa.array(at)), pa.array(node[at].view(np.int64)),
+                                              pa.array(np.diff(first)[at]), pa.array(tokens, pa.binary())], ["blocks", "node", "size", "tokens"])
     return wanted
 
 
@@ -185,27 +187,27 @@ def _band(rule: Rule) -> Column:
     return F.floor(F.log("size") / (-math.log(min(rule.percent, 99) / 100) * 1.001)).cast("int")
 
 
-def _clusters(keys: DataFrame, rule: Rule) -> DataFrame:
+def _clusters(keys: DataFrame, sizes: DataFrame, rule: Rule) -> DataFrame:
     """Components of sets that share keys and may be similar by size: ``node`` and ``component``."""
-    several = [F.min("node").alias("hub"), F.max("node").alias("_last")]
-    shared = keys.groupBy("key").agg(*several).where("hub != _last").select("key")
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
     # A set stands in its own band and in the next, so neighbours by size meet in one of them.
-    met = materialize(keys.sparkSession, keys.join(shared, "key").withColumn("band", _band(rule)), "met")
-    met = met.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-    hubs = met.groupBy("key", "band").agg(*several).where("hub != _last").drop("_last")
+    met = keys.join(shared, "key").join(sizes, "node").select("key", "node", _band(rule).alias("band"))
+    met = materialize(keys.sparkSession, met.distinct(), "met").withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    hubs = met.groupBy("key", "band").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub != _last").drop("_last")
     return components(met.join(hubs, ["key", "band"]).select(F.col("hub").alias("a"), F.col("node").alias("b")))
 
 
 def _blocks(sets: DataFrame, rule: Rule) -> DataFrame:
-    """Add ``block`` and ``part``: every two sets of a cluster that may link meet in one block.
+    """The blocks of each set: ``node`` and ``blocks``, an array of (block, part).
 
-    Sets of a large cluster are banded by size, as similar sets are in the same
-    band or neighbouring ones, and bands are dealt into parts.  Each two parts
-    that may hold similar sets are a block.
+    ``sets`` has node, size and cluster.  Every two sets of a cluster that may
+    link meet in one block.  Sets of a large cluster are banded by size, as
+    similar sets are in the same band or neighbouring ones, and bands are dealt
+    into parts.  Each two parts that may hold similar sets are a block.
     """
     banded = sets.withColumn("band", _band(rule))
-    totals = banded.groupBy("cluster", "band").agg(F.sum("size").alias("_tokens"))
-    parts = (totals.withColumn("_all", F.sum("_tokens").over(Window.partitionBy("cluster")))
+    parts = (banded.groupBy("cluster", "band").agg(F.sum("size").alias("_tokens"))
+             .withColumn("_all", F.sum("_tokens").over(Window.partitionBy("cluster")))
              .withColumn("_band", F.when(F.col("_all") > BLOCK_TOKENS, F.col("band")).otherwise(-1))
              .withColumn("parts", F.when(F.col("_band") >= 0, F.ceil(F.col("_tokens") / BLOCK_TOKENS)).otherwise(1).cast("int")))
     own = banded.join(parts.select("cluster", "band", "_band", "parts"), ["cluster", "band"])
@@ -214,8 +216,8 @@ def _blocks(sets: DataFrame, rule: Rule) -> DataFrame:
     met = own.join(near, "cluster").where(F.abs(F.col("band") - F.col("_other")) <= 1)
     met = met.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_others") - 1)))
     here, there = F.struct("band", "part"), F.struct(F.col("_other").alias("band"), F.col("_with").alias("part"))
-    return met.select("node", "size", "tokens", F.xxhash64("band", "part").alias("part"),
-                      F.struct("cluster", F.least(here, there).alias("a"), F.greatest(here, there).alias("b")).alias("block"))
+    block = F.struct("cluster", F.least(here, there).alias("a"), F.greatest(here, there).alias("b"))
+    return met.groupBy("node").agg(F.collect_list(F.struct(block.alias("block"), F.xxhash64("band", "part").alias("part"))).alias("blocks"))
 
 
 def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -231,12 +233,19 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     often = texts.mapInArrow(_often(rule), "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     common = np.array([r[0] for r in often.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).select("token").toLocalIterator()], dtype=np.int64)
     known = spark.sparkContext.broadcast(np.sort(common.view(np.uint64)))
-    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long, size int"), "keys")
-    clusters = _clusters(keys, rule)
-    chosen = (members.join(clusters, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("component").alias("cluster")))
-    sets = materialize(spark, texts.join(chosen, "doc_id").select("text", "node", "cluster")
-                       .mapInArrow(_wanted_sets(rule), "cluster long, node long, size long, tokens binary"), "sets")
-    linked = materialize(spark, _blocks(sets, rule).groupBy("block").applyInPandas(_compare(rule), "node long, root long, links long"), "linked")
+    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long"), "keys")
+    sizes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    clusters = _clusters(keys, sizes.select("node", "size"), rule)
+    discard(keys)
+    clustered = materialize(spark, sizes.join(clusters.withColumnRenamed("component", "cluster"), "node"), "clustered")
+    wanted = materialize(spark, clustered.select("doc_id", "node").join(_blocks(clustered, rule), "node"), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    blocks = texts.join(wanted, "doc_id").select("text", "node", "blocks")
+    sets = blocks.mapInArrow(_wanted_sets(rule), T.StructType([
+        blocks.schema["blocks"], T.StructField("node", T.LongType()), T.StructField("size", T.LongType()), T.StructField("tokens", T.BinaryType())]))
+    met = sets.select("node", "size", "tokens", F.inline("blocks"))
+    linked = materialize(spark, met.groupBy("block").applyInPandas(_compare(rule), "node long, root long, links long"), "linked")
     groups = components(linked.select(F.col("root").alias("a"), F.col("node").alias("b")))
     links = linked.groupBy("node").agg(F.sum("links").alias("n_links"))
     told = members.join(groups, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -30,6 +30,12 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
+def discard(written: DataFrame) -> None:
+    """Delete a table that ``materialize`` wrote in this run, once nothing reads it any more."""
+    path = written.sparkSession._jvm.org.apache.hadoop.fs.Path(written.written_to)
+    path.getFileSystem(written.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def running_total(df: DataFrame, group: str, order: list, value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows before this one in its group.
 
@@ -77,11 +83,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     now = materialize(spark, edges.where("a != b").distinct(), "edges")
-    state = None
+    state, last = None, None
     while True:
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = mark
+        if last is not None:
+            discard(last)
+        state, last = mark, now
         now = materialize(spark, _stars(_stars(now, True), False), "edges")

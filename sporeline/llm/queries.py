@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.llm import decontaminate, mixing, quality, sharding, similarity
+from sporeline.llm import backoff, decontaminate, mixing, quality, sharding, similarity, tokens, warc
 from sporeline.sources.tables import read_table
 
 
@@ -54,3 +56,23 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 or more on three-word shingles."""
     found = similarity.similar_documents(read_table(spark, root, "documents"), similarity.Rule(words=3, percent=90))
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "n_links")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as web archives and read back."""
+    files = warc.write_archives(read_table(spark, root, "pages"))
+    return warc.read_archives(files, payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def tokenise_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts, offsets and checksums of all documents, read back from the coded corpus."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    blocks, frequencies = tokens.write_tokens(read_table(spark, root, "documents"), path)
+    return tokens.read_tokens(blocks, frequencies, payload=False).withColumnRenamed("crc32", "ids_crc32")
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of all documents predicts the words of each."""
+    docs = read_table(spark, root, "documents")
+    return backoff.score(docs, backoff.train(docs))

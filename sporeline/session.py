@@ -73,12 +73,12 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return path
 
 
-def materialize(spark: SparkSession, df, name: str):
+def materialize(spark: SparkSession, df, name: str, compression: str = "snappy"):
     """Write ``df`` to a fresh folder under the work directory and read it
     back: cuts the lineage (a fitted model inside a plan is not re-applied
     by every later action) and survives executor loss, unlike a cache."""
     path = work_dir(spark, name) + "/data"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     written = spark.read.schema(df.schema).parquet(path)
     written.written_to = path
     return written

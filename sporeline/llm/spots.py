@@ -11,6 +11,8 @@ any signature is one signature as a whole; NULL counts as the empty text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ ANCHORS = (
 ).split()
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = 2) -> Column:
     """The sorted set of signature hashes of a text."""
     words = F.concat(F.lit(" ^ "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
@@ -30,9 +37,9 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = 2) -> Co
     # Only the space before an anchor is consumed, so chains may overlap.
     spots = F.regexp_extract_all(words, F.lit(rf" (?=({common}(?:(?: {common})*+ [^ ]+){{{chain}}}) )"), F.lit(1))
     content = F.regexp_replace(F.array_join(spots, "|"), f" {common}", "")
+    hashed = lambda joined: F.sort_array(F.array_distinct(F.transform(F.split(joined, r"\|"), lambda s: F.xxhash64(s))))
     whole = F.array(F.xxhash64(F.coalesce(text, F.lit(""))))
-    hashed = F.array_sort(F.array_distinct(F.transform(F.split(content, r"\|"), lambda s: F.xxhash64(s))))
-    return F.when(F.size(spots) > 0, hashed).otherwise(whole)
+    return _once(content, lambda joined: F.when(joined == "", whole).otherwise(hashed(joined)))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -51,8 +58,7 @@ def compare(pairs: DataFrame, a: str, b: str, out: str, least: float = 0.0) -> D
     Sets of partitions too far apart in length cannot reach ``least`` and are
     not intersected.
     """
-    both = F.size(F.array_intersect(a, b))
-    alike = both / (F.size(a) + F.size(b) - both)
+    alike = _once(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
     if least > 0:
         near = F.abs(length_partition(F.col(a), least) - length_partition(F.col(b), least)) <= 1
         alike = F.when(near & (alike >= least), alike).otherwise(0.0)

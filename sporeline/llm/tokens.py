@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -36,7 +37,8 @@ CHECKPOINT_STEPS = 256
 SCALE_BITS = 18
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_REMEMBERED = 600_000
+#: Pieces of text whose ids a worker remembers, about 200 bytes each.
+_REMEMBERED = 1_200_000
 #: The pattern that byte-level tokenizers split by never joins a space to what precedes it if a visible character follows.
 _CUT = re.compile(r" (?=\S)")
 
@@ -119,14 +121,16 @@ def _tokenise(path: str, model, end: int) -> Callable:
             for part, _, _ in text_slices(batch):
                 # Texts are cut before words, where the tokenizer cuts too, and every distinct piece is encoded once.
                 texts = [_CUT.split(text or "") for text in part.column("text").to_pylist()]
-                texts = [[pieces[0], *[" " + p for p in pieces[1:]]] for pieces in texts]
-                new = list({p for pieces in texts for p in pieces}.difference(known))
+                firsts = tokenizer.encode_batch_fast([pieces[0] for pieces in texts], add_special_tokens=False)
+                seen = set().union(*texts)
+                new = list(seen.difference(known))
                 if len(known) + len(new) > _REMEMBERED:
                     known.clear()
-                    new = list({p for pieces in texts for p in pieces})
-                for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
-                ids = [b"".join([known[p] for p in pieces]) + tail for pieces in texts]
+                    new = list(seen)
+                # Remembered without the space that all pieces but the first begin with.
+                for piece, found in zip(new, tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)):
+                    known[piece] = array("I", found.ids).tobytes()
+                ids = [array("I", first.ids).tobytes() + b"".join(map(known.__getitem__, pieces[1:])) + tail for first, pieces in zip(firsts, texts)]
                 rows = np.arange(row, row + len(ids))
                 row += len(ids)
                 short = [np.frombuffer(i, dtype=np.uint32) for i in ids]

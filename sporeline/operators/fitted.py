@@ -374,6 +374,23 @@ class OneHotModel(_BaseModel):
     def feature_names(self) -> list[str]:
         return [indicator_name(c, v) for c, levels in self.getState().items() for v in levels]
 
+    def column_names(self) -> list[str]:
+        """Output columns: the feature names, told apart where they differ only by case.
+
+        Spark resolves names without regard to case, so of such levels the
+        lower-case one keeps its name and any other gets the suffix ``_upper``.
+        """
+        names, taken = self.feature_names(), set()
+        lower = {n for n in names if n.lower() == n or n.split("_")[-1].islower()}
+        out = {}
+        for name in sorted(names, key=lambda n: (n not in lower, n)):
+            column = name
+            while column.lower() in taken:
+                column += "_upper"
+            taken.add(column.lower())
+            out[name] = column
+        return [out[n] for n in names]
+
     def indicator_exprs(self) -> list[Column]:
         """Indicator expressions over the source text columns (no name lookup
         of generated columns, so names differing only by case are harmless)."""
@@ -390,9 +407,9 @@ class OneHotModel(_BaseModel):
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self.getState()
         keep = [_c(c) for c in df.columns if c not in state]
-        hot = [F.coalesce(_c(c).eqNullSafe(F.lit(v)).cast("int"), F.lit(0)).alias(indicator_name(c, v))
-               if c in df.columns else F.lit(0).alias(indicator_name(c, v))
-               for c, levels in state.items() for v in levels]
+        levels = [(c, v) for c, values in state.items() for v in values]
+        hot = [(F.coalesce(_c(c).eqNullSafe(F.lit(v)).cast("int"), F.lit(0)) if c in df.columns else F.lit(0)).alias(name)
+               for (c, v), name in zip(levels, self.column_names())]
         return df.select(*keep, *hot)
 
 

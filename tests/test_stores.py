@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from sporeline.plans import stores
+import pytest
+
+from sporeline.plans import prepare, storage, stores
 from sporeline.plans.monitoring import current_records
 from sporeline.sources import sinks, store
 
@@ -41,11 +43,25 @@ def test_cache_is_built_once(spark, tmp_path):
 
     def build():
         calls.append(1)
-        return spark.createDataFrame([(1, 0, 5), (2, 1, 5)], "a long, b int, c int").toDF("id", "x_A", "x_a")
+        return spark.createDataFrame([(1, 0, 5), (2, 1, 5)], "id long, x_a int, x_A_upper int")
     path = str(tmp_path / "cache")
     a = sinks.cache_or_build(spark, path, build)
     b = sinks.cache_or_build(spark, path, build)
-    assert len(calls) == 1 and a.columns == ["id", "x_A", "x_a"] and sorted(a.collect()) == sorted(b.collect())
+    assert len(calls) == 1 and a.columns == ["id", "x_a", "x_A_upper"] and sorted(a.collect()) == sorted(b.collect())
+
+
+def test_a_table_found_at_the_cache_path_is_returned_unchanged(spark, tmp_path):
+    path = str(tmp_path / "found")
+    spark.createDataFrame([(7, "kept")], "id long, note string").write.parquet(path)
+    assert [tuple(r) for r in sinks.cache_or_build(spark, path, lambda: 1 / 0).collect()] == [(7, "kept")]
+
+
+@pytest.mark.parametrize("job", ["recipe", "cache"])
+def test_main_preparation_can_be_written_and_read_back(spark, sf001, tmp_path, job):
+    out = prepare.recipe_onehot(spark, sf001) if job == "recipe" else storage.parquet_cache_or_build(spark, sf001, str(tmp_path / "cache"))
+    out.write.parquet(str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert back.columns == out.columns and back.count() == out.count() > 0
 
 
 def test_csv_round_trip_keeps_nulls_empties_quotes_nan_and_micros(spark, tmp_path):

@@ -177,7 +177,8 @@ def density_curve(df: DataFrame, cols: list[str], points: int = 200) -> DataFram
     ).alias("_v")).select("_v.*").where(F.col("x").isNotNull())
     stats = vals.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    # A constant column has no bandwidth and the density NULL.
+    stats = stats.withColumn("h", F.nullif(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)), F.lit(0.0)))
     idx = F.sequence(F.lit(0), F.lit(points - 1))
     grid_x = F.transform(idx, lambda i: F.col("lo") + (F.col("hi") - F.col("lo")) * i / F.lit(points - 1))
     # repeated values are weighed once: the kernel runs per distinct value

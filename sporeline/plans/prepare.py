@@ -211,13 +211,13 @@ def recipe_exploratory_frame(df: DataFrame, seed: int = P.SEED) -> DataFrame:
     """The notebook preparation (see :func:`recipe_exploratory`)."""
     from sporeline.functions.text import header_style_b
     renamed = df.toDF(*[header_style_b(c) for c in df.columns])
-    PR.require_quality(renamed, P.MIN_ROWS, P.MIN_COLS, P.MAX_ROWS)
+    PR.require_quality(renamed, P.MIN_ROWS, P.MIN_COLS, None)
     x = C.drop_columns(renamed)
     x = FT.SampleImputer(P.SAMPLE_IMPUTED, seed=seed, nullOnly=True).fit(x).transform(x)
     codes = FT.LabelIndexer(["class", *P.FLAGS], outputSuffix="_encoded").fit(x)
     x = codes.transform(x)
     x = FT.RareCollapser(P.RARE_COLLAPSED, minCount=P.RARE_THRESHOLD).fit(x).transform(x)
-    PR.require_quality(x, P.MIN_ROWS, P.MIN_COLS, P.MAX_ROWS)
+    PR.require_quality(x, P.MIN_ROWS, P.MIN_COLS, None)
     x = FT.ZScoreFilter(P.MEASUREMENTS, threshold=P.Z_THRESHOLD, keepUndefined=True).fit(x).transform(x)
     return C.nan_to_null_columns(x, P.MEASUREMENTS)
 

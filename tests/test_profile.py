@@ -41,3 +41,8 @@ def test_quality_gate_flags(spark):
     df = spark.createDataFrame([(1, "p")], "id long, class string")
     r = PR.quality_gate(df, 101, 6, None).collect()[0]
     assert (r.enough_rows, r.enough_cols, r.has_class, r.under_cap, r.passed) == (False, False, True, True, False)
+
+
+def test_density_of_a_constant_column_is_null(spark):
+    rows = PR.density_curve(spark.createDataFrame([(2.0,), (2.0,)], "x double"), ["x"], points=3).collect()
+    assert len(rows) == 3 and all(r.density is None for r in rows)

@@ -7,7 +7,9 @@ it is a key by itself; frequent tokens, dealt into a few classes, are keys
 only in pairs of one class, and the prefix is extended to make up for that.
 A passage that very many documents share therefore makes few candidates.
 
-Equal sets are joined once.  Sets that share keys, directly or through others,
+Equal sets are joined once.  A set with more tokens of its own than a similar
+set may lack links with nothing and drops out first; own tokens are counted in
+a part of the hash space that suffices to rule out most sets.  Sets that share keys, directly or through others,
 form a cluster; sets of different clusters cannot link.  Clusters are compared
 in blocks of bounded size, which return stars of linked sets and counts of
 links, never pairs, so large groups of near copies stay small on the wire.
@@ -29,11 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sporeline.llm import words as W
-from sporeline.llm.tables import components, discard, ship_code
+from sporeline.llm.tables import components, discard, partitions, ship_code
 from sporeline.session import materialize
 
 #: Tokens seen so often among COUNTED tokens in a row count as frequent; at most MOST_FREQUENT of them.
 OFTEN, COUNTED, MOST_FREQUENT = 2, 4_000_000, 500_000
+#: Tokens that a task checks for other holders at a time.
+PROBED = 4_000_000
 #: Blocks of a large cluster hold about so many tokens.
 BLOCK_TOKENS = 500_000
 #: Up to so many clustered sets, their short rows go to every task; more are joined by a shuffle.
@@ -50,6 +54,13 @@ class Rule(NamedTuple):
         """The fewest tokens that a set of this size has in common with a similar one."""
         return -(-size * self.percent // 100)
 
+    def probed(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether tokens are in the part of the hash space where own tokens are counted.
+
+        It holds two and a half times as many tokens of a set as a similar set may lack.
+        """
+        return tokens >> np.uint64(32) < np.uint64(min(1.0, 2.5 * (100 - self.percent) / 100) * 2**32)
+
     @property
     def smallest(self) -> int:
         """The least size of a set that can link with a different one."""
@@ -83,11 +94,77 @@ def text_sets(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[tuple[p
 
 def _members(rule: Rule) -> Callable:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, first, node in text_sets(batches, rule):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(node.view(np.int64)), pa.array(np.diff(first))], ["doc_id", "node", "size"])
+        for part, tokens, first, node in text_sets(batches, rule):
+            probed = np.append(0, np.cumsum(rule.probed(tokens)))[first]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(node.view(np.int64)), pa.array(np.diff(first)), pa.array(np.diff(probed))],
+                                             ["doc_id", "node", "size", "probed"])
     return members
 
 
+def _by_token(token: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens and their nodes in order, where each token begins, and for each row whether other nodes hold the token too."""
+    order = np.argsort(token)
+    token, node = token[order], node[order]
+    begin = np.flatnonzero(np.append(True, token[1:] != token[:-1])[: len(token)])
+    if not len(begin):
+        return token, node, begin, np.zeros(0, dtype=bool)
+    several = np.minimum.reduceat(node, begin) != np.maximum.reduceat(node, begin)
+    return token, node, begin, np.repeat(several, np.diff(np.append(begin, len(token))))
+
+
+def _probes(rule: Rule, ranges: int) -> Callable:
+    """Rows for each range of tokens: tokens and the node that holds each, or 0 for several; and how many such tokens nodes have."""
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        token, node, begin, several = _by_token(*(np.concatenate(part) for part in zip(*held)))
+        known, times = np.unique(node[several], return_counts=True)
+        token, node = token[begin], np.where(several, np.uint64(0), node)[begin]
+        dealt = ((token >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(dealt, kind="stable")
+        number, cuts = np.unique(dealt[order], return_index=True)
+        short, node = token[order].astype(np.uint32), node[order]
+        ends = np.append(cuts, len(order))
+        columns = [[values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for values in (short, node)]
+        first = [known.tobytes(), *[b""] * (len(number) - 1)], [times.tobytes(), *[b""] * (len(number) - 1)]
+        return pa.RecordBatch.from_arrays([pa.array(number), *[pa.array(c, pa.binary()) for c in (*columns, *first)]],
+                                          ["range", "tokens", "nodes", "known", "times"])
+
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, tokens, first, node in text_sets(batches, rule):
+            at = rule.probed(tokens)
+            if at.any():
+                held.append((tokens[at], np.repeat(node, np.diff(first))[at]))
+                size += len(held[-1][0])
+            if size >= PROBED:
+                yield packed(held)
+                held, size = [], 0
+        if held:
+            yield packed(held)
+    return probes
+
+
+def _met_tokens(rows: pd.DataFrame) -> pd.DataFrame:
+    """How many tokens of one range each node has in common with others."""
+    joined = {c: np.frombuffer(b"".join(rows[c]), dtype=kind) for c, kind in (("tokens", np.uint32), ("nodes", np.uint64), ("known", np.uint64), ("times", np.int64))}
+    _, node, _, several = _by_token(joined["tokens"], joined["nodes"])
+    node, times = np.unique(node[several & (node != 0)], return_counts=True)
+    return pd.DataFrame({"node": np.concatenate([node, joined["known"]]).view(np.int64), "met": np.concatenate([times, joined["times"]])})
+
+
+def _open_sets(texts: DataFrame, sizes: DataFrame, rule: Rule) -> DataFrame:
+    """Nodes of the sets that may link with others: those with few tokens of their own.
+
+    Tokens met again in a copy of the same text may count more than once, and
+    so may tokens that agree in 32 bits; both only keep a set that could go.
+    """
+    ranges = max(partitions(texts.sparkSession), (sizes.agg(F.sum("probed")).first()[0] or 0) // PROBED + 1)
+    probes = texts.mapInArrow(_probes(rule, ranges), "range long, tokens binary, nodes binary, known binary, times binary")
+    met = probes.groupBy("range").applyInPandas(_met_tokens, "node long, met long").groupBy("node").agg(F.sum("met").alias("met"))
+    spare = F.floor(F.col("size") * (100 - rule.percent) / 100)
+    return (sizes.where(F.col("size") >= rule.smallest).join(met, "node", "left")
+            .where(F.col("probed") - F.coalesce("met", F.lit(0)) <= spare).select("node"))
+
+
 def _often(rule: Rule) -> Callable:
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -132,7 +209,10 @@ def _keys(rule: Rule, common) -> Callable:
         known = common.value
         for _, tokens, first, node in text_sets(batches, rule):
             frequent = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), dtype=bool)
-            found = [_prefix_keys(tokens[a:b], frequent[a:b], rule) if b - a >= rule.smallest else tokens[:0] for a, b in zip(first[:-1], first[1:])]
+            once = np.zeros(len(node), dtype=bool)
+            once[np.unique(node, return_index=True)[1]] = True
+            wanted = once & (np.diff(first) >= rule.smallest)
+            found = [_prefix_keys(tokens[a:b], frequent[a:b], rule) if own else tokens[:0] for a, b, own in zip(first[:-1], first[1:], wanted)]
             owner = np.repeat(node, [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owner.view(np.int64))], ["key", "node"])
     return keys
@@ -229,12 +309,14 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     spark = docs.sparkSession
     ship_code(spark)
     texts = docs.select("doc_id", "text")
-    members = materialize(spark, texts.mapInArrow(_members(rule), "doc_id long, node long, size long"), "members")
+    members = materialize(spark, texts.mapInArrow(_members(rule), "doc_id long, node long, size long, probed long"), "members")
+    sizes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("probed").alias("probed"))
+    able = materialize(spark, _open_sets(texts, sizes, rule), "able")
     often = texts.mapInArrow(_often(rule), "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     common = np.array([r[0] for r in often.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).select("token").toLocalIterator()], dtype=np.int64)
     known = spark.sparkContext.broadcast(np.sort(common.view(np.uint64)))
-    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long"), "keys")
-    sizes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    keys = materialize(spark, texts.mapInArrow(_keys(rule, known), "key long, node long").join(able, "node", "left_semi").select("key", "node"), "keys")
+    sizes = sizes.drop("probed")
     clusters = _clusters(keys, sizes.select("node", "size"), rule)
     discard(keys)
     clustered = materialize(spark, sizes.join(clusters.withColumnRenamed("component", "cluster"), "node"), "clustered")

@@ -5,7 +5,9 @@ if the pair was seen often enough, and otherwise ``BACKOFF`` times its share of
 all words.  In logarithms, a document's score is a sum over its n-grams: each
 word adds the log of its share, and each pair kept in the model adds what it is
 worth beyond its words.  So one table of n-grams and their values is joined to
-the n-grams of all documents and summed.
+the n-grams of all documents and summed.  The most frequent n-grams, which make
+up most of any text, are looked up in a small copy that every task holds; only
+the others are shuffled to the table.
 
 Counts cover the whole corpus.  NULL and empty texts have no words and the
 score NULL.
@@ -30,6 +32,8 @@ BACKOFF = 0.4
 LEAST_PAIRS = 2
 #: N-grams are counted inside a task up to so many words at a time.
 COUNTED = 2_000_000
+#: So many of the most frequent n-grams go to every task, 16 bytes each.
+CARRIED = 500_000
 
 
 def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -69,27 +73,40 @@ def _count(pairs: bool) -> Callable:
     return count
 
 
-def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, words, at in _grams(batches):
-        key = np.concatenate([words.hashes, _key(words.hashes[at - 1], words.hashes[at])])
-        owner = W.owners(words.first)
-        ids = part.column("doc_id").take(pa.array(np.concatenate([owner, owner[at]])))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(key.view(np.int64))], ["doc_id", "key"])
+def _looked_up(words: W.Words, at: np.ndarray, carried) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of a slice, the text of each, whether it is carried along, and the place it has or would have there."""
+    key = np.concatenate([words.hashes, _key(words.hashes[at - 1], words.hashes[at])])
+    owner = W.owners(words.first)
+    known = carried.value[0]
+    place = np.minimum(np.searchsorted(known, key), len(known) - 1)
+    return key, np.concatenate([owner, owner[at]]), known[place] == key, place
 
 
-def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, words, _ in _grams(batches):
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(words.first))], ["doc_id", "n_words"])
+def _explode(carried) -> Callable:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, at in _grams(batches):
+            key, owner, found, _ = _looked_up(words, at, carried)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner[~found])), pa.array(key[~found].view(np.int64))], ["doc_id", "key"])
+    return explode
+
+
+def _lengths(carried) -> Callable:
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, at in _grams(batches):
+            _, owner, found, place = _looked_up(words, at, carried)
+            worth = np.bincount(owner[found], carried.value[1][place[found]], minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(worth.astype(np.float64))], ["doc_id", "n_words", "carried"])
+    return lengths
 
 
 def _pair_key(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         a, b = (batch.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
-        yield pa.RecordBatch.from_arrays([pa.array(_key(a, b).view(np.int64)), batch.column("value")], ["key", "value"])
+        yield pa.RecordBatch.from_arrays([pa.array(_key(a, b).view(np.int64)), batch.column("value"), batch.column("count")], ["key", "value", "count"])
 
 
 def train(docs: DataFrame) -> DataFrame:
-    """The model as a table of n-gram hashes and values."""
+    """The model as a table of n-gram hashes, values and counts."""
     spark = docs.sparkSession
     ship_code(spark)
     texts = docs.select("text")
@@ -100,17 +117,31 @@ def train(docs: DataFrame) -> DataFrame:
              .where(F.col("count") >= LEAST_PAIRS))
     worth = (pairs.join(words.select("a", F.col("count").alias("_first")), "a")
              .join(words.select(F.col("a").alias("b"), F.col("count").alias("_second")), "b")
-             .select("a", "b", (F.log(F.col("count") / F.col("_first")) - math.log(BACKOFF) - share("_second")).alias("value")))
-    return materialize(spark, words.select(F.col("a").alias("key"), share("count").alias("value"))
-                       .union(worth.mapInArrow(_pair_key, "key long, value double")), "model")
+             .select("a", "b", (F.log(F.col("count") / F.col("_first")) - math.log(BACKOFF) - share("_second")).alias("value"), "count"))
+    return materialize(spark, words.select(F.col("a").alias("key"), share("count").alias("value"), "count")
+                       .union(worth.mapInArrow(_pair_key, "key long, value double, count long")), "model")
+
+
+def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and values of the most frequent n-grams; a lone 0 without value for an empty model."""
+    rows = model.orderBy(F.desc("count"), "key").limit(CARRIED).select("key", "value").toArrow()
+    key, value = (rows.column(c).to_numpy() for c in ("key", "value"))
+    if not len(key):
+        return np.zeros(1, dtype=np.uint64), np.zeros(1)
+    key = key.view(np.uint64)
+    order = np.argsort(key)
+    return key[order], value[order]
 
 
 def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     """doc_id, n_words and ``score``, the mean log score of a word; rows that share a doc_id are scored as one."""
     ship_code(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    sums = texts.mapInArrow(_explode, "doc_id long, key long").join(model, "key").groupBy("doc_id").agg(F.sum("value").alias("_sum"))
-    lengths = texts.mapInArrow(_lengths, "doc_id long, n_words long").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("_texts"))
+    carried = docs.sparkSession.sparkContext.broadcast(_carried(model))
+    sums = (texts.mapInArrow(_explode(carried), "doc_id long, key long").join(model.select("key", "value"), "key")
+            .groupBy("doc_id").agg(F.sum("value").alias("_sum")))
+    lengths = (texts.mapInArrow(_lengths(carried), "doc_id long, n_words long, carried double").groupBy("doc_id")
+               .agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("_texts"), F.sum("carried").alias("_carried")))
     told = lengths.join(sums.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    whole = F.col("_sum") + math.log(BACKOFF) * (F.col("n_words") - F.col("_texts"))
+    whole = F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") + math.log(BACKOFF) * (F.col("n_words") - F.col("_texts"))
     return told.select("doc_id", "n_words", (whole / F.nullif(F.col("n_words"), F.lit(0))).alias("score"))

@@ -168,7 +168,9 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert 0 < got[1] < 1 and got[2] == 1 and got[3] == 0
 
 
-def test_language_scores_match_the_formula(docs, rows):
+@pytest.mark.parametrize("carried", [3, 500_000])
+def test_language_scores_match_the_formula(docs, rows, monkeypatch, carried):
+    monkeypatch.setattr(backoff, "CARRIED", carried)
     texts = {i: split(t) for i, t, *_ in rows}
     single, pairs = Counter(w for t in texts.values() for w in t), Counter(p for t in texts.values() for p in zip(t, t[1:]))
     total = sum(single.values())

@@ -31,7 +31,7 @@ BACKOFF = 0.4
 #: Pairs seen less often say nothing beyond their words.
 LEAST_PAIRS = 2
 #: N-grams are counted inside a task up to so many words at a time.
-COUNTED = 2_000_000
+COUNTED = 4_000_000
 #: So many of the most frequent n-grams go to every task, 16 bytes each.
 CARRIED = 500_000
 
@@ -52,22 +52,19 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _count(pairs: bool) -> Callable:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams, times = np.unique(np.concatenate(held), return_counts=True)
-        columns = [grams["a"], grams["b"]] if pairs else [grams]
-        return pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], pa.array(times)],
+        grams = np.concatenate(held, axis=1)
+        _, at, times = np.unique(_key(*grams) if pairs else grams[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*[pa.array(c[at].view(np.int64)) for c in grams], pa.array(times)],
                                           ["a", "b", "count"] if pairs else ["a", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, size = [], 0
         for _, words, at in _grams(batches):
-            own = words.hashes
-            if pairs:
-                own = np.empty(len(at), dtype=[("a", np.uint64), ("b", np.uint64)])
-                own["a"], own["b"] = words.hashes[at - 1], words.hashes[at]
-            held.append(own)
-            if sum(map(len, held)) >= COUNTED:
+            held.append(np.stack([words.hashes[at - 1], words.hashes[at]]) if pairs else words.hashes[None])
+            size += held[-1].shape[1]
+            if size >= COUNTED:
                 yield counted(held)
-                held = []
+                held, size = [], 0
         if held:
             yield counted(held)
     return count

@@ -8,9 +8,8 @@ order into buckets first:
   group); bucket totals are prefix-summed in a tiny table joined back; a
   window partitioned by (group, bucket) finishes the job.  A hot group is
   spread over as many buckets as its size needs.
-* :func:`exact_quantiles` - exact, interpolated quantiles.  An approximate
-  quantile brackets the wanted rank; the rows inside the bracket are
-  bounded and only they are ordered exactly.
+* :func:`exact_quantiles` - exact, interpolated quantiles from running
+  totals over the counts of distinct values.
 * :func:`lowest_k_threshold` - the (hash, key) cut that selects exactly k
   rows with the smallest hash per group, by refining a hash histogram.
 """
@@ -24,12 +23,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sporeline.session import materialize
+
 # Rows a single window partition may hold before we bucket further.
 BUCKET_ROWS = 200_000
 # Most cut points a running total uses (a broadcast array of doubles).
 MAX_CUTS = 65_535
-# Rows of a quantile bracket that may be collected to the driver.
-BRACKET_ROWS = 200_000
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
@@ -69,20 +68,20 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"cum_{v}") for v in value_cols])
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    accuracy: int = 10_000) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles with linear interpolation between order statistics.
 
-    Rank r = p*(n-1) (0-based).  Both neighbouring order statistics are
-    found exactly from a bounded bracket around the approximate quantile.
+    Rank r = p*(n-1) (0-based).  The value at a rank is the least one whose
+    cumulative count exceeds it, so a value may fill any share of the rows.
     """
     vals = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
-    n = stats["n"]
-    if n == 0:
+    counts = materialize(df.sparkSession, vals.groupBy("x").agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    n = counts.agg(F.sum("n")).first()[0]
+    if not n:
         return [None for _ in probs]
     ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    found = _order_stats(vals, ranks, n, stats["lo"], stats["hi"], accuracy)
+    totals = running_totals(counts, [], "x", ["n"])
+    found = dict(zip(ranks, totals.agg(*[F.min(F.when(F.col("cum_n") > r, F.col("x"))).alias(f"r{r}") for r in ranks]).first()))
     out = []
     for p in probs:
         pos = p * (n - 1)
@@ -92,49 +91,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     return out
 
 
-def _order_stats(vals: DataFrame, ranks: list[int], n: int, vmin: float, vmax: float,
-                 accuracy: int) -> dict[int, float]:
-    """Exact 0-based order statistics of column ``x`` for the given ranks."""
-    result: dict[int, float] = {}
-    pending = list(ranks)
-    for _ in range(6):
-        if not pending:
-            break
-        # bracket every pending rank with approximate quantiles
-        margin = 2.0 / accuracy
-        probs = []
-        for r in pending:
-            p = r / max(n - 1, 1)
-            probs += [max(0.0, p - margin), min(1.0, p + margin)]
-        approx = vals.agg(F.percentile_approx("x", probs, accuracy).alias("q")).collect()[0]["q"]
-        brackets = []
-        for i, r in enumerate(pending):
-            lo, hi = approx[2 * i], approx[2 * i + 1]
-            if r <= 0:
-                lo = vmin
-            if r >= n - 1:
-                hi = vmax
-            brackets.append((r, lo, hi))
-        conds = [F.sum(F.when(F.col("x") < lo, 1).otherwise(0)).alias(f"b{i}") for i, (_, lo, _) in enumerate(brackets)]
-        conds += [F.sum(F.when((F.col("x") >= lo) & (F.col("x") <= hi), 1).otherwise(0)).alias(f"w{i}")
-                  for i, (_, lo, hi) in enumerate(brackets)]
-        counts = vals.agg(*conds).collect()[0]
-        still = []
-        for i, (r, lo, hi) in enumerate(brackets):
-            below, inside = counts[f"b{i}"], counts[f"w{i}"]
-            if below <= r < below + inside and inside <= BRACKET_ROWS:
-                rows = [row["x"] for row in vals.where((F.col("x") >= lo) & (F.col("x") <= hi))
-                        .orderBy("x").collect()]
-                result[r] = rows[r - below]
-            else:
-                still.append(r)
-        pending = still
-        accuracy *= 10
-    if pending:
-        raise RuntimeError(f"could not bracket order statistics {pending}")
-    return result
-
-
 def exact_ceil(share: float | str | Fraction, n: int) -> int:
     """ceil(share * n) in exact arithmetic (0.3 means 3/10, not its binary float)."""
     frac = share if isinstance(share, Fraction) else Fraction(str(share))

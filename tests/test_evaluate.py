@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from sporeline.functions import ordered
 from sporeline.operators import evaluate as EV
 
@@ -99,3 +102,11 @@ def test_null_group_is_its_own_group(spark):
     df = spark.createDataFrame(rows, "model_type string, habitat string, label int, prediction int")
     out = {r.habitat: r.accuracy for r in EV.weighted_metrics(df, ["model_type", "habitat"]).collect()}
     assert out == {None: 1.0, "d": 0.0}
+
+
+def test_exact_quantiles_with_one_frequent_value(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_ROWS", 10_000)
+    df = spark.range(300_000).select(F.when(F.col("id") % 5 == 0, F.col("id").cast("double")).otherwise(7.0).alias("x"))
+    values = sorted(float(i) if i % 5 == 0 else 7.0 for i in range(300_000))
+    at = lambda p: values[int(p * 299_999)] + (values[int(p * 299_999) + 1] - values[int(p * 299_999)]) * (p * 299_999 % 1)
+    assert ordered.exact_quantiles(df, "x", [0.0, 0.5, 0.9]) == pytest.approx([0.0, 7.0, at(0.9)])

@@ -64,9 +64,13 @@ class _Base(Estimator, _FitParams, DefaultParamsReadable, DefaultParamsWritable)
         m._set(state=json.dumps(state))
         return m
 
-    def _check_levels(self, n: int, what: str) -> None:
-        if n > self.getOrDefault(self.maxLevels):
-            raise ValueError(f"{what}: {n} levels exceed maxLevels={self.getOrDefault(self.maxLevels)}")
+    def _levels(self, values: DataFrame) -> list:
+        """Rows of a vocabulary; no more than ``maxLevels`` and one ever reach the Spark driver."""
+        most = self.getOrDefault(self.maxLevels)
+        rows = values.limit(most + 1).collect()
+        if len(rows) > most:
+            raise ValueError(f"{type(self).__name__}: more levels than maxLevels={most}")
+        return rows
 
 
 class _BaseModel(Model, _FitParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -147,10 +151,12 @@ class SampleImputerModel(_BaseModel):
                           typeConverter=TypeConverters.toListString)
     nullOnly = Param(Params._dummy(), "nullOnly", "only NULL counts as missing",
                      typeConverter=TypeConverters.toBoolean)
+    draw = Param(Params._dummy(), "draw", "fill missing cells; without it they are NULL",
+                 typeConverter=TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(seed=42, keyCol="id", missingTokens=SAMPLE_MISSING_TOKENS, nullOnly=False)
+        self._setDefault(seed=42, keyCol="id", missingTokens=SAMPLE_MISSING_TOKENS, nullOnly=False, draw=True)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self.getState()
@@ -161,7 +167,9 @@ class SampleImputerModel(_BaseModel):
             if c not in df.columns:
                 continue
             col = _c(c)
-            if not values:
+            if not self.getOrDefault(self.draw):
+                fill = F.lit(None).cast("string")
+            elif not values:
                 fill = F.lit(UNKNOWN)
             else:
                 total = ends[-1]
@@ -198,8 +206,7 @@ class SampleImputer(_Base):
             counts = _value_counts(df, cols, keep_null=False)
             if not null_only and tokens:
                 counts = counts.where(~strip_ws(F.col("value")).isin(tokens))
-            rows = counts.collect()
-            self._check_levels(len(rows), "SampleImputer")
+            rows = self._levels(counts)
             by_col: dict[str, list] = {c: [] for c in cols}
             for r in rows:
                 by_col[r["column"]].append((r["value"], r["count"]))
@@ -304,14 +311,26 @@ class MeanImputer(_Base):
 # ---------------------------------------------------------------- T6 rare collapse
 
 class RareCollapserModel(_BaseModel):
-    """Keeps the fitted frequent values; anything else becomes 'Other'."""
+    """Keeps the fitted frequent values; anything else becomes 'Other'.
+
+    With ``knownOnly`` only values seen at fit time become 'Other'; NULL and
+    unseen values are NULL.
+    """
+    knownOnly = Param(Params._dummy(), "knownOnly", "make unseen values NULL", typeConverter=TypeConverters.toBoolean)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(knownOnly=False)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         exprs = {}
-        for c, (kept, keep_null) in self.getState().items():
+        for c, (kept, keep_null, rare) in self.getState().items():
             if c not in df.columns:
                 continue
             col = _c(c)
+            if self.getOrDefault(self.knownOnly):
+                exprs[c] = F.when(col.isin(kept), col).when(col.isin([*rare, OTHER]), F.lit(OTHER))
+                continue
             null_out = F.lit(None).cast("string") if keep_null else F.lit(OTHER)
             exprs[c] = (F.when(col.isNull(), null_out)
                         .when(col.isin(kept) if kept else F.lit(False), col).otherwise(F.lit(OTHER)))
@@ -322,8 +341,8 @@ class RareCollapser(_Base):
     """Values seen fewer than ``minCount`` times become 'Other'.
 
     NULL counts as a value: a rare NULL becomes 'Other', a frequent one
-    stays NULL.  The state keeps the frequent values, so values unseen at
-    fit time become 'Other' when the model is applied to new rows.
+    stays NULL.  Values unseen at fit time become 'Other' too when the model
+    is applied to new rows, unless it is set to ``knownOnly``.
     """
     model_class = RareCollapserModel
     minCount = Param(Params._dummy(), "minCount", "smallest count kept", typeConverter=TypeConverters.toInt)
@@ -338,17 +357,17 @@ class RareCollapser(_Base):
     def _fit(self, df: DataFrame) -> Model:
         cols = self.present(df)
         min_count = self.getOrDefault(self.minCount)
-        state = {c: [[], False] for c in cols}
+        state = {c: [[], False, []] for c in cols}
         if cols:
-            rows = self.counts(df).where(F.col("count") >= min_count).collect()
-            self._check_levels(len(rows), "RareCollapser")
-            for r in rows:
-                if r["value"] is None:
+            for r in self._levels(self.counts(df)):
+                frequent = r["count"] >= min_count
+                if r["value"] is not None:
+                    state[r["column"]][0 if frequent else 2].append(r["value"])
+                elif frequent:
                     state[r["column"]][1] = True
-                else:
-                    state[r["column"]][0].append(r["value"])
-            for c in cols:
-                state[c][0].sort()
+            for kept, _, rare in state.values():
+                kept.sort()
+                rare.sort()
         return self._model(state)
 
 
@@ -426,8 +445,7 @@ class OneHot(_Base):
         cols = self.present(df)
         state: dict[str, list[str]] = {c: [] for c in cols}
         if cols:
-            rows = _value_counts(df, cols, keep_null=False).select("column", "value").collect()
-            self._check_levels(len(rows), "OneHot")
+            rows = self._levels(_value_counts(df, cols, keep_null=False).select("column", "value"))
             for r in rows:
                 state[r["column"]].append(r["value"])
             drop = 1 if self.getOrDefault(self.dropFirst) else 0
@@ -483,8 +501,7 @@ class LabelIndexer(_Base):
         state: dict[str, list[str]] = {c: [] for c in cols}
         if cols:
             filled = df.select(*[F.coalesce(_c(c).cast("string"), F.lit(NULL_TEXT)).alias(c) for c in cols])
-            rows = _value_counts(filled, cols).select("column", "value").collect()
-            self._check_levels(len(rows), "LabelIndexer")
+            rows = self._levels(_value_counts(filled, cols).select("column", "value"))
             for r in rows:
                 state[r["column"]].append(r["value"])
             state = {c: sorted(v) for c, v in state.items()}

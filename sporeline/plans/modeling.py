@@ -98,7 +98,7 @@ def _scored_part(spark, root, model: PipelineModel, part: str, data: DataFrame |
     if data is None:
         data = split_of_model(model, df)
     rows = df.join(_ids(data, part), "id", "left_semi")
-    scored = TR.score(R.scoring_model(model), rows, ["id"])
+    scored = TR.score(R.scoring_model(model, impute=True), rows, ["id"])
     return scored.join(C.encode_target(rows).select("id", F.col(LABEL).alias("label")), "id")
 
 
@@ -267,7 +267,7 @@ def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     check = PR.sanity_checks(prepared_train, [c for c in prepared_train.columns if c not in ("id", LABEL)]).collect()[0]
     if not check["ok"]:
         log.warning("sanity checks failed: %s", check.asDict())
-    scored = materialize(spark, TR.score(R.scoring_model(model), test, ["id"]).join(
+    scored = materialize(spark, TR.score(R.scoring_model(model, impute=True), test, ["id"]).join(
         C.encode_target(test).select("id", F.col(LABEL).alias("label")), "id"), "end_to_end_scores").withColumnRenamed(
         "pred", "prediction")
     metrics = EV.weighted_metrics(scored.withColumn("_g", F.lit(1)), ["_g"])

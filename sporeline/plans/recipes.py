@@ -60,13 +60,21 @@ def baseline_recipe(df: DataFrame) -> Pipeline:
     ])
 
 
-def scoring_model(model: PipelineModel) -> PipelineModel:
+def scoring_model(model: PipelineModel, impute: bool = False) -> PipelineModel:
     """The fitted recipe for scoring: same state, outlier filter off,
-    label handling skipped, so every request row gets a prediction."""
+    label handling skipped, so every request row gets a prediction.
+
+    A prediction depends on the features alone: missing and unseen codes have
+    all-zero indicators.  With ``impute`` missing codes are drawn as in
+    training, which suits held-out rows of the training table.
+    """
+    settings = {FT.ZScoreFilterModel: {"active": False}}
+    if not impute:
+        settings |= {FT.SampleImputerModel: {"draw": False}, FT.RareCollapserModel: {"knownOnly": True}}
     stages = []
     for st in model.stages:
-        if isinstance(st, FT.ZScoreFilterModel):
+        if type(st) in settings:
             st = st.copy()
-            st._set(active=False)
+            st._set(**settings[type(st)])
         stages.append(st)
     return PipelineModel(stages)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 
 from sporeline.operators import fitted as FT
+from sporeline.plans import recipes
 
 
 def frame(spark, rows, schema):
@@ -107,3 +108,14 @@ def test_fitted_pipeline_round_trip(spark, tmp_path):
     model.write().save(path)
     again = PipelineModel.load(path)
     assert model.transform(df).orderBy("id").collect() == again.transform(df).orderBy("id").collect()
+
+
+def test_scoring_depends_on_codes_alone(spark):
+    rows = [(i, "d" if i % 2 else "A", "s" if i % 3 else None) for i in range(20)] + [(20, "z", "s")]
+    train = spark.createDataFrame(rows, "id long, habitat string, ring_type string")
+    model = Pipeline(stages=[FT.SampleImputer(["ring_type"]), FT.RareCollapser(["habitat"], minCount=5),
+                             FT.OneHot(["habitat", "ring_type"], dropFirst=False)]).fit(train)
+    new = spark.createDataFrame([(i, h, None) for i in range(10) for h in ("d", "z", "unseen", None)], train.schema)
+    scored = recipes.scoring_model(model).transform(new).drop("id").distinct().collect()
+    assert sorted(tuple(r.asDict().items()) for r in scored) == sorted(
+        (("habitat_A", 0), ("habitat_Other", o), ("habitat_d", d), ("ring_type_s", 0)) for o, d in ((0, 0), (1, 0), (0, 1)))

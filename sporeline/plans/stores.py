@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.plans.monitoring import current_records, logs, records
+from sporeline.plans.monitoring import current_records, logs, records, truth_label
 from sporeline.session import work_dir
 from sporeline.sources import store
 from sporeline.sources.tables import read_table
@@ -105,15 +105,15 @@ def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def label_corrections(spark: SparkSession, root: str) -> DataFrame:
     """How often ground truth is corrected: per labelled record, the number
-    of distinct versions and of distinct normalised labels over its change
+    of distinct versions and of distinct labels over its change
     log, summarised as records, corrected records and their share.
 
-    Labels are trimmed and lower-cased; NULL counts as no label.  One
+    Spellings of one class are one label; NULL and unreadable ones are none.  One
     grouped aggregation per record (partial, so a record with many versions
     never gathers them in one place), then one global aggregation.
     """
     changes = records(spark, root).select(
-        "id", "updated_at", F.lower(F.regexp_replace("class_label", r"^\s+|\s+$", "")).alias("label"))
+        "id", "updated_at", truth_label(F.col("class_label")).alias("label"))
     per_id = changes.groupBy("id").agg(F.count_distinct("updated_at").alias("versions"),
                                        F.count_distinct("label").alias("labels"))
     return per_id.agg(

@@ -183,25 +183,44 @@ def _often(rule: Rule) -> Callable:
     return often
 
 
+def _levels(size: int, rule: Rule) -> Iterator[int]:
+    """For each level where a set of this size may meet a similar one, the number of classes of frequent tokens.
+
+    A level holds the sizes from one power of two to the next, and the smaller
+    ones that are similar to its least.  A set has about as many pairs as
+    tokens that it may lack when there are as many classes as those; every set
+    of the level must have a common token to spare for each.
+    """
+    for bits in range(size.bit_length(), (size * 100 // rule.percent).bit_length() + 1):
+        low = 1 << bits - 1
+        least = max(rule.smallest, int(rule.shared(np.int64(low))))
+        yield min(int(rule.shared(np.int64(least))) - 1, low - int(rule.shared(np.int64(low))) + 1)
+
+
 def _prefix_keys(tokens: np.ndarray, frequent: np.ndarray, rule: Rule) -> np.ndarray:
     """Keys of one set: the rare tokens of its prefix, and pairs of frequent ones."""
     errors = len(tokens) - int(rule.shared(np.int64(len(tokens))))
     rare = tokens[~frequent]
     if len(rare) > errors:
         return rare[: errors + 1]
-    # Pairs within a class miss its first token; as many classes as any linking set can spare.
-    classes = int(rule.shared(np.int64(rule.smallest))) - 1
-    common = tokens[frequent]
-    kind = (W.mix(common) % np.uint64(max(1, classes))).astype(np.int64)
-    seen = np.zeros(len(common), dtype=bool)
-    seen[np.unique(kind, return_index=True)[1]] = True
-    end = int(np.searchsorted(np.cumsum(~seen), errors + 1 - len(rare))) + 1
-    keys = [rare]
-    for k in range(max(1, classes)):
-        own = common[:end][kind[:end] == k]
-        a, b = np.triu_indices(len(own), 1)
+    common, keys = tokens[frequent], [rare]
+    for classes in _levels(len(tokens), rule):
+        if classes < 1:
+            keys.append(common[: errors + 1 - len(rare)])
+            continue
+        # Pairs within a class miss its first token, so the prefix grows by one token for each class.
+        kind = (W.mix(common) % np.uint64(classes)).astype(np.int64)
+        later = np.ones(len(common), dtype=bool)
+        later[np.unique(kind, return_index=True)[1]] = False
+        end = int(np.searchsorted(np.cumsum(later), errors + 1 - len(rare))) + 1
+        order = np.argsort(kind[:end], kind="stable")
+        own, kind = common[:end][order], kind[:end][order]
+        # Each token pairs with all that follow it in its class.
+        after = np.searchsorted(kind, kind, side="right") - np.arange(len(kind)) - 1
+        a = np.repeat(np.arange(len(kind)), after)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
         keys.append(W.mix(own[a] * np.uint64(3) + W.mix(own[b])))
-    return np.concatenate(keys)
+    return np.unique(np.concatenate(keys))
 
 
 def _keys(rule: Rule, common) -> Callable:

@@ -62,6 +62,18 @@ def test_similarity_join_finds_every_link(docs, rows, monkeypatch, words, percen
     assert {r["doc_id"]: (r["size"], r["component"]) for r in found} == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (5, 50)])
+def test_similar_sets_share_keys_and_keys_grow_with_the_set(words, percent):
+    rng, rule = np.random.default_rng(4), similarity.Rule(words, percent)
+    for size in [rule.smallest, 12, 31, 32, 33, 127, 128, 129, 500, 4000]:
+        for common in (0.0, 0.7, 1.0):
+            larger = np.sort(rng.choice(2**62, size + size * (100 - percent) // percent, replace=False).astype(np.uint64))
+            frequent = rng.random(len(larger)) < common
+            kept = np.sort(rng.choice(len(larger), max(size, -(-len(larger) * percent // 100)), replace=False))
+            a, b = (similarity._prefix_keys(larger[at], frequent[at], rule) for at in (np.arange(len(larger)), kept))
+            assert len(np.intersect1d(a, b)) and len(a) <= 8 * (len(larger) * (100 - percent) // 100) + 20
+
+
 def test_one_document_of_each_group_stays(docs, rows, empty):
     kept = {r.doc_id for r in similarity.keep_one_of_each(docs).collect()}
     assert 3 in kept and not kept & {80, 81} and {82, 83, 84} <= kept

@@ -1,22 +1,24 @@
 """Score documents with a stupid-backoff language model of word pairs.
 
 The score of a word is its share among the words that follow its predecessor,
-if the pair was seen often enough, and otherwise ``BACKOFF`` times its share of
-all words.  In logarithms, a document's score is a sum over its n-grams: each
-word adds the log of its share, and each pair kept in the model adds what it is
-worth beyond its words.  So one table of n-grams and their values is joined to
-the n-grams of all documents and summed.  The most frequent n-grams, which make
-up most of any text, are looked up in a small copy that every task holds; only
-the others are shuffled to the table.
-
-Counts cover the whole corpus.  NULL and empty texts have no words and the
-score NULL.
+if the pair was ever seen, and otherwise ``BACKOFF`` times its share of all
+words.  The model is one table with the count of every word and every pair.
+Where all pairs of a document were seen, the logarithms add up to those of its
+pair counts less those of the words between its first and last, less that of
+the number of all words.  So the n-grams of all documents are joined to their
+counts once; only pairs that the model lacks are looked up again by their words.
+The most frequent n-grams, which make up most of any text, are looked up in a
+small copy that every task holds; only the others are shuffled to the table.
+
+Counts cover the whole corpus.  A word that the model lacks counts as seen
+once.  NULL and empty texts have no words and the score NULL.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +30,36 @@ from sporeline.llm.tables import ship_code
 from sporeline.session import materialize
 
 BACKOFF = 0.4
-#: Pairs seen less often say nothing beyond their words.
-LEAST_PAIRS = 2
-#: N-grams are counted inside a task up to so many words at a time.
-COUNTED = 4_000_000
+#: N-grams are counted inside a task up to so many at a time.
+COUNTED = 8_000_000
 #: So many of the most frequent n-grams go to every task, 16 bytes each.
 CARRIED = 500_000
+#: Documents are scored in so many turns, a power of two, each with its share of the n-grams, so that only this share is shuffled at a time.
+TURNS = 2
+#: The key under which the model has the number of all words.
+ALL_WORDS = 0
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return W.mix(first * np.uint64(3) + W.mix(second))
 
 
+def _signed(keys: np.ndarray) -> pa.Array:
+    return pa.array(keys.view(np.int64))
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back; its shuffle files, larger than the result, go at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        return materialize(df.sparkSession, df, name)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
+
+
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For slices of a batch: rows, words, where texts begin, and the positions of words that follow another."""
     for batch in batches:
@@ -50,95 +70,106 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield part, words, np.flatnonzero(follows)
 
 
-def _count(pairs: bool) -> Callable:
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams = np.concatenate(held, axis=1)
-        _, at, times = np.unique(_key(*grams) if pairs else grams[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*[pa.array(c[at].view(np.int64)) for c in grams], pa.array(times)],
-                                          ["a", "b", "count"] if pairs else ["a", "count"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for _, words, at in _grams(batches):
-            held.append(np.stack([words.hashes[at - 1], words.hashes[at]]) if pairs else words.hashes[None])
-            size += held[-1].shape[1]
-            if size >= COUNTED:
-                yield counted(held)
-                held, size = [], 0
-        if held:
-            yield counted(held)
-    return count
-
-
-def _looked_up(words: W.Words, at: np.ndarray, carried) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams of a slice, the text of each, whether it is carried along, and the place it has or would have there."""
-    key = np.concatenate([words.hashes, _key(words.hashes[at - 1], words.hashes[at])])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([_signed(np.append(keys, np.uint64(ALL_WORDS))), pa.array(np.append(times, n_words))], ["key", "count"])
+
+    held, size, n_words = [], 0, 0
+    for _, words, at in _grams(batches):
+        held += [words.hashes, _key(words.hashes[at - 1], words.hashes[at])]
+        size += len(words.hashes) + len(at)
+        n_words += len(words.hashes)
+        if size >= COUNTED:
+            yield counted()
+            held, size, n_words = [], 0, 0
+    if held:
+        yield counted()
+
+
+def _looked_up(words: W.Words, at: np.ndarray, carried) -> tuple[np.ndarray, ...]:
+    """The n-grams that make up the scores of a slice: key, text, sign, whether it is carried along, and its place there."""
     owner = W.owners(words.first)
+    last = np.zeros(len(words.hashes), dtype=bool)
+    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
+    alone = np.flatnonzero(last & (np.diff(words.first) == 1)[owner])
+    between = at[~last[at]]
+    key = np.concatenate([_key(words.hashes[at - 1], words.hashes[at]), words.hashes[alone], words.hashes[between]])
+    sign = np.ones(len(key), dtype=np.int8)
+    sign[len(at) + len(alone):] = -1
     known = carried.value[0]
     place = np.minimum(np.searchsorted(known, key), len(known) - 1)
-    return key, np.concatenate([owner, owner[at]]), known[place] == key, place
+    return key, np.concatenate([owner[at], owner[alone], owner[between]]), sign, known[place] == key, place
 
 
-def _explode(carried) -> Callable:
+def _explode(carried, turn: int) -> Callable:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, at in _grams(batches):
-            key, owner, found, _ = _looked_up(words, at, carried)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner[~found])), pa.array(key[~found].view(np.int64))], ["doc_id", "key"])
+            key, owner, sign, found, _ = _looked_up(words, at, carried)
+            now = ~found & (key % np.uint64(TURNS) == turn)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner[now])), _signed(key[now]), pa.array(sign[now])], ["doc_id", "key", "sign"])
     return explode
 
 
 def _lengths(carried) -> Callable:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, at in _grams(batches):
-            _, owner, found, place = _looked_up(words, at, carried)
-            worth = np.bincount(owner[found], carried.value[1][place[found]], minlength=part.num_rows)
+            _, owner, sign, found, place = _looked_up(words, at, carried)
+            worth = np.bincount(owner[found], sign[found] * carried.value[1][place[found]], minlength=part.num_rows)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(worth.astype(np.float64))], ["doc_id", "n_words", "carried"])
     return lengths
 
 
-def _pair_key(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pairs:
-        a, b = (batch.column(c).to_numpy().view(np.uint64) for c in ("a", "b"))
-        yield pa.RecordBatch.from_arrays([pa.array(_key(a, b).view(np.int64)), batch.column("value"), batch.column("count")], ["key", "value", "count"])
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, words, at in _grams(batches):
+        a, b = words.hashes[at - 1], words.hashes[at]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(W.owners(words.first)[at])), _signed(_key(a, b)), _signed(a), _signed(b)], ["doc_id", "key", "a", "b"])
 
 
 def train(docs: DataFrame) -> DataFrame:
-    """The model as a table of n-gram hashes, values and counts."""
-    spark = docs.sparkSession
-    ship_code(spark)
-    texts = docs.select("text")
-    words = materialize(spark, texts.mapInArrow(_count(False), "a long, count long").groupBy("a").agg(F.sum("count").alias("count")), "words")
-    total = words.agg(F.sum("count")).first()[0] or 1
-    share = lambda c: F.log(F.col(c) / total)
-    pairs = (texts.mapInArrow(_count(True), "a long, b long, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
-             .where(F.col("count") >= LEAST_PAIRS))
-    worth = (pairs.join(words.select("a", F.col("count").alias("_first")), "a")
-             .join(words.select(F.col("a").alias("b"), F.col("count").alias("_second")), "b")
-             .select("a", "b", (F.log(F.col("count") / F.col("_first")) - math.log(BACKOFF) - share("_second")).alias("value"), "count"))
-    return materialize(spark, words.select(F.col("a").alias("key"), share("count").alias("value"), "count")
-                       .union(worth.mapInArrow(_pair_key, "key long, value double, count long")), "model")
+    """The model as a table of n-gram hashes and counts."""
+    ship_code(docs.sparkSession)
+    return _written(docs.select("text").mapInArrow(_count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")), "model")
 
 
 def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and values of the most frequent n-grams; a lone 0 without value for an empty model."""
-    rows = model.orderBy(F.desc("count"), "key").limit(CARRIED).select("key", "value").toArrow()
-    key, value = (rows.column(c).to_numpy() for c in ("key", "value"))
+    """Hashes, in order, and log counts of the most frequent n-grams; a lone 0 without value for an empty model."""
+    rows = model.where(F.col("key") != ALL_WORDS).orderBy(F.desc("count"), "key").limit(CARRIED).toArrow()
+    key, count = (rows.column(c).to_numpy() for c in ("key", "count"))
     if not len(key):
         return np.zeros(1, dtype=np.uint64), np.zeros(1)
     key = key.view(np.uint64)
     order = np.argsort(key)
-    return key[order], value[order]
+    return key[order], np.log(count[order])
+
+
+def _backed_off(texts: DataFrame, model: DataFrame, log_total: float) -> DataFrame:
+    """_id and _more: what the pairs that the model lacks add to the sum of a document."""
+    unseen = texts.mapInArrow(_pairs, "doc_id long, key long, a long, b long").join(model, "key", "left_anti")
+    return (unseen.select("doc_id", F.explode(F.array("a", "b")).alias("key")).join(model, "key", "left")
+            .groupBy(F.col("doc_id").alias("_id"))
+            .agg((F.sum(F.log(F.coalesce("count", F.lit(1)))) + F.count("*") / 2 * (math.log(BACKOFF) - log_total)).alias("_more")))
 
 
 def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     """doc_id, n_words and ``score``, the mean log score of a word; rows that share a doc_id are scored as one."""
-    ship_code(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_code(spark)
     texts = docs.select("doc_id", "text")
-    carried = docs.sparkSession.sparkContext.broadcast(_carried(model))
-    sums = (texts.mapInArrow(_explode(carried), "doc_id long, key long").join(model.select("key", "value"), "key")
-            .groupBy("doc_id").agg(F.sum("value").alias("_sum")))
+    total = model.where(F.col("key") == ALL_WORDS).first()
+    log_total = math.log(max(total["count"], 1)) if total else 0.0
+    carried = spark.sparkContext.broadcast(_carried(model))
+    turns = [_written(texts.mapInArrow(_explode(carried, turn), "doc_id long, key long, sign byte")
+                      .join(model.where(F.col("key").bitwiseAND(TURNS - 1) == turn), "key", "left")
+                      .groupBy(F.col("doc_id").alias("_id"))
+                      .agg(F.sum(F.col("sign") * F.log(F.coalesce("count", F.lit(1)))).alias("_sum"),
+                           F.count_if(F.col("count").isNull() & (F.col("sign") > 0)).alias("_unseen")), "sums") for turn in range(TURNS)]
+    parts = [t.select("_id", "_sum") for t in turns]
+    if any(not t.where("_unseen > 0").isEmpty() for t in turns):
+        parts.append(_backed_off(texts, model, log_total))
+    sums = reduce(DataFrame.union, parts).groupBy("_id").agg(F.sum("_sum").alias("_sum"))
     lengths = (texts.mapInArrow(_lengths(carried), "doc_id long, n_words long, carried double").groupBy("doc_id")
                .agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("_texts"), F.sum("carried").alias("_carried")))
-    told = lengths.join(sums.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    whole = F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") + math.log(BACKOFF) * (F.col("n_words") - F.col("_texts"))
+    told = lengths.join(sums, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    whole = F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") - log_total * F.col("_texts")
     return told.select("doc_id", "n_words", (whole / F.nullif(F.col("n_words"), F.lit(0))).alias("score"))

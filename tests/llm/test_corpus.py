@@ -181,15 +181,19 @@ def test_equal_texts_have_equal_fingerprints(spark):
 
 
 @pytest.mark.parametrize("carried", [3, 500_000])
-def test_language_scores_match_the_formula(docs, rows, monkeypatch, carried):
+def test_language_scores_match_the_formula(spark, docs, rows, monkeypatch, carried):
     monkeypatch.setattr(backoff, "CARRIED", carried)
     texts = {i: split(t) for i, t, *_ in rows}
     single, pairs = Counter(w for t in texts.values() for w in t), Counter(p for t in texts.values() for p in zip(t, t[1:]))
     total = sum(single.values())
-    for r in backoff.score(docs, backoff.train(docs)).collect():
+    texts[-1] = next((a, b) for a in single for b in single if (a, b) not in pairs)
+    unseen = spark.createDataFrame([(-1, " ".join(texts[-1]))], "doc_id long, text string")
+    got = backoff.score(docs.select("doc_id", "text").union(unseen), backoff.train(docs)).collect()
+    assert len(got) == len(texts)
+    for r in got:
         own = texts[r.doc_id]
         steps = [math.log(single[own[0]] / total)] if own else []
-        steps += [math.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in zip(own, own[1:])]
+        steps += [math.log(pairs[p] / single[p[0]] if pairs[p] else 0.4 * single[p[1]] / total) for p in zip(own, own[1:])]
         assert r.score == (pytest.approx(sum(steps) / len(own)) if own else None)
 
 

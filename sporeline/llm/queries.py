@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeline.llm import backoff, decontaminate, mixing, quality, sharding, similarity, tokens, warc
+from sporeline.session import work_dir
 from sporeline.sources.tables import read_table
 
 
@@ -22,12 +23,11 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, root: str, old_shards: int = 32, shards: int = 40) -> DataFrame:
-    """Documents moved from 32 shards by text hash to 40 shards of equal bytes."""
+    """Documents moved from 32 shards by text hash to 40 shards of equal bytes, as read back from the new shards."""
     docs = read_table(spark, root, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
     old = F.pmod(F.xxhash64("text"), F.lit(old_shards)).cast("int")
-    moves = sharding.plan_moves(docs, old, size, shards)
-    sharded = sharding.apply_moves(docs, moves, old, size)
+    sharded = sharding.reshard(docs, old, size, shards, f"{work_dir(spark, 'shards')}/data")
     slim = sharded.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                           F.lit("bytes").alias("law"), "shard", "old_shard")
     return (sharding.number_rows(slim)

@@ -97,3 +97,15 @@ def rewrite_affected(sharded: DataFrame, folder: str) -> list[int]:
     (sharded.where(F.col("shard").isin(changed)).repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(16)))
      .write.partitionBy("shard").parquet(folder))
     return changed
+
+
+def reshard(docs: DataFrame, old_shard: Column, size: Column, shards: int, folder: str) -> DataFrame:
+    """All documents as their new shards hold them, with ``old_shard`` and ``shard``.
+
+    Shards that change are written below ``folder``, which must not exist, and
+    read back from there; the documents of all others come from ``docs``.
+    """
+    sharded = apply_moves(docs, plan_moves(docs, old_shard, size, shards), old_shard, size)
+    changed = rewrite_affected(sharded, folder)
+    written = docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return written.unionByName(sharded.where(~F.col("shard").isin(changed)))

@@ -6,13 +6,15 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sporeline.llm import backoff, chat, decontaminate, mixing, quality, sharding, similarity, spots, tokens, warc
+from sporeline.llm import backoff, chat, decontaminate, mixing, quality, queries, sharding, similarity, spots, tokens, warc
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOCS = "doc_id long, text string, source string, words string"
@@ -142,6 +144,31 @@ def test_shards_are_near_equal_and_numbered(docs, rows, empty):
     assert sharding.apply_moves(empty, sharding.plan_moves(empty, old, size, 4), old, size).collect() == []
 
 
+def test_only_changed_shards_are_written_and_all_documents_read_back(spark, tmp_path):
+    made = [(i, f"text {i}", old) for i, old in enumerate([0, 0, 0, 0, 1, 1])]
+    df = spark.createDataFrame(made, "doc_id long, text string, old int")
+    for shards, changed in ((3, {0, 2}), (1, {0, 1})):
+        folder = tmp_path / str(shards)
+        got = sharding.reshard(df, F.col("old"), F.lit(10).cast("long"), shards, str(folder)).collect()
+        assert sorted((r.doc_id, r.text, r.old_shard) for r in got) == made
+        assert Counter(r.shard for r in got) == {j: 6 // shards for j in range(shards)}
+        assert {p.name for p in folder.glob("shard=*")} == {f"shard={j}" for j in changed if j < shards}
+    same = sharding.reshard(df.where("doc_id > 1"), F.col("old"), F.lit(10).cast("long"), 2, str(tmp_path / "same"))
+    assert same.count() == 4 and not list((tmp_path / "same").glob("shard=*"))
+
+
+def test_resharded_documents_are_described_from_their_files(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(shared.glob("sporeline/shards-*"))
+    got = queries.reshard_documents(spark, str(tmp_path), 3, 4).collect()
+    [folder] = set(shared.glob("sporeline/shards-*")) - before
+    files = {r.doc_id: r for r in spark.read.parquet(f"{folder}/data").collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in got} == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows}
+    assert files and all(r.shard == files[r.doc_id].shard for r in got if r.doc_id in files)
+    assert all(r.old_shard == r.shard for r in got if r.doc_id not in files)
+
+
 def test_chats_read_back_exactly(spark):
     # Made up: turns that quote the template's own markers.
     turns = [(1, 1, "assistant", "<|/turn|>\n<|turn:user|>\\"), (1, 0, "user", "a|>\\n"), (1, 2, "assistant", "<|+|>"), (2, 0, None, None), (2, 0, "a|b\\", "<"), (None, None, "user", "")]

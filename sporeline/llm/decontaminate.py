@@ -71,23 +71,24 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class _Index:
-    """Windows of some benchmark items, sorted for look-up."""
+    """Windows of some benchmark items, sorted for look-up; those of items without an id count as hits but name no item."""
 
     def __init__(self, found: pd.DataFrame) -> None:
-        found = found.dropna().sort_values(["size", "window", "item_id"])
+        found = found.sort_values(["size", "window", "item_id"])
         self.by_size = {}
         for size, rows in found.groupby("size"):
             windows, first = np.unique(rows["window"].to_numpy().astype(np.int64).view(np.uint64), return_index=True)
             order = np.argsort(rows["window"].to_numpy().astype(np.int64).view(np.uint64), kind="stable")
-            items = rows["item_id"].to_numpy().astype(np.int64)[order]
+            items = rows["item_id"].fillna(0).to_numpy().astype(np.int64)[order]
+            named = rows["item_id"].notna().to_numpy()[order]
             first = np.searchsorted(rows["window"].to_numpy().astype(np.int64).view(np.uint64)[order], windows)
-            self.by_size[int(size)] = (windows, np.append(first, len(items)), items)
+            self.by_size[int(size)] = (windows, np.append(first, len(items)), items, named)
         whole = found.loc[found["size"] == WINDOW, "mark"].to_numpy().astype(np.int64).view(np.uint64)
         self.marks = np.unique(whole)
 
     def matches(self, words: W.Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Window size, positions of matching windows, and their rows in the index."""
-        for size, (windows, _, _) in self.by_size.items():
+        for size, (windows, *_) in self.by_size.items():
             grams, inside = W.ngrams(words, size)
             at = np.flatnonzero(inside)
             if size == WINDOW:
@@ -120,10 +121,10 @@ def _scan(index, out: str, keep: list[str], earlier: bool) -> Callable:
                 for size, at, row in index.value.matches(words):
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + size, -1)
-                    _, first, items = index.value.by_size[size]
+                    _, first, items, named = index.value.by_size[size]
                     times = first[row + 1] - first[row]
                     entry = np.repeat(first[row] - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
-                    pairs.append(np.stack([np.repeat(owner[at], times), items[entry]], axis=1))
+                    pairs.append(np.stack([np.repeat(owner[at], times), items[entry]], axis=1)[named[entry]])
                 if earlier:
                     before = part.column(out)
                     old = {f.name: before.field(i) for i, f in enumerate(before.type)}

@@ -84,7 +84,7 @@ def test_one_document_of_each_group_stays(docs, rows, empty):
 
 def test_benchmark_passages_of_ten_words_and_short_items(spark, docs, rows, monkeypatch):
     long = split(rows[-1][1])
-    items = [(1, " ".join(long[50:75])), (2, "the of"), (3, None), (4, ""), (5, " ".join(long[60:69]) + " elsewhere x y"), (6, "changed")]
+    items = [(1, " ".join(long[50:75])), (2, "the of"), (3, None), (4, ""), (5, " ".join(long[60:69]) + " elsewhere x y"), (6, "changed"), (None, " ".join(long[200:215]))]
     windows = {}
     for i, text in items:
         own = split(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,7 +99,7 @@ def test_benchmark_passages_of_ten_words_and_short_items(spark, docs, rows, monk
                 if tuple(own[k:k + size]) in windows:
                     hit |= set(range(k, k + size))
                     found |= windows[tuple(own[k:k + size])]
-        expected[i] = (len(own), len(hit), sorted(found))
+        expected[i] = (len(own), len(hit), sorted(found - {None}))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for limit in (1_000_000, 5):
         monkeypatch.setattr(decontaminate, "INDEX_WINDOWS", limit)

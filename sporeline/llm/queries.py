@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.llm import backoff, decontaminate, mixing, quality, sharding, similarity, tokens, warc
+from sporeline.llm import backoff, decontaminate, mixing, quality, sharding, similarity, sketches, tokens, warc
 from sporeline.session import work_dir
 from sporeline.sources.tables import read_table
 
@@ -58,6 +58,13 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "n_links")
 
 
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 85 % alike; one of each group is kept."""
+    found = sketches.near_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
+                        (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written as web archives and read back."""
     files = warc.write_archives(read_table(spark, root, "pages"))

@@ -3,7 +3,8 @@
 A word is a maximal run of bytes that an alphabet admits.  Bytes of
 multi-byte UTF-8 characters always belong to words, so splitting bytes
 gives the same words as splitting characters.  A-Z count as a-z.  Hashes
-depend on the letters alone and agree between processes.
+depend on the letters alone and agree between processes; they can be told to
+keep A-Z apart from a-z.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ NON_SPACE = _alphabet(b" \t\n\v\f\r")
 #: Digits, letters and all characters beyond ASCII.
 ALPHANUMERIC = _alphabet(bytes(b for b in range(128) if not (chr(b).isdigit() or chr(b).isalpha())))
 
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_EXACT = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
 
 
@@ -74,8 +76,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         low = high
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
-    """Hashes of the words of consecutive texts, in order."""
+def find_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of consecutive texts begin and end."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = alphabet[data]
     begins = inside[1:-1] & ~inside[:-2]
@@ -83,11 +85,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> W
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     begins[cuts] = inside[cuts + 1]
     ends[cuts - 1] = inside[cuts]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray, lower: bool = True) -> Words:
+    """Hashes of the words of consecutive texts, in order."""
+    start, end = find_words(data, offsets, alphabet)
     size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * up[: len(data)], out=total[1:])
+    np.cumsum((_LOWER if lower else _EXACT)[data] * up[: len(data)], out=total[1:])
     return Words(mix((total[end] - total[start]) * down[start]), np.searchsorted(start, offsets))
 
 

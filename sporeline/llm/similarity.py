@@ -35,13 +35,11 @@ from sporeline.llm.tables import components, discard, partitions, ship_code
 from sporeline.session import materialize
 
 #: Tokens seen so often among COUNTED tokens in a row count as frequent; at most MOST_FREQUENT of them.
-OFTEN, COUNTED, MOST_FREQUENT = 2, 4_000_000, 500_000
+OFTEN, COUNTED, MOST_FREQUENT = 2, 1_000_000, 500_000
 #: Tokens that a task checks for other holders at a time.
-PROBED = 4_000_000
+PROBED = 1_000_000
 #: Blocks of a large cluster hold about so many tokens.
 BLOCK_TOKENS = 500_000
-#: Up to so many clustered sets, their short rows go to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 
 
 class Rule(NamedTuple):
@@ -112,21 +110,25 @@ def _by_token(token: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return token, node, begin, np.repeat(several, np.diff(np.append(begin, len(token))))
 
 
+def _dealt(part: np.ndarray, *columns: np.ndarray) -> dict[int, list[bytes]]:
+    """Columns cut by the number of the part that each row belongs to."""
+    order = np.argsort(part, kind="stable")
+    number, cuts = np.unique(part[order], return_index=True)
+    ends = np.append(cuts, len(order))
+    return {int(n): [c[order[a:b]].tobytes() for c in columns] for n, a, b in zip(number, ends[:-1], ends[1:])}
+
+
 def _probes(rule: Rule, ranges: int) -> Callable:
-    """Rows for each range of tokens: tokens and the node that holds each, or 0 for several; and how many such tokens nodes have."""
+    """Rows for each range of tokens: tokens and the node that holds each, or 0 for several; and for some nodes how many such tokens they have."""
     def packed(held: list[tuple]) -> pa.RecordBatch:
         token, node, begin, several = _by_token(*(np.concatenate(part) for part in zip(*held)))
         known, times = np.unique(node[several], return_counts=True)
         token, node = token[begin], np.where(several, np.uint64(0), node)[begin]
-        dealt = ((token >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
-        order = np.argsort(dealt, kind="stable")
-        number, cuts = np.unique(dealt[order], return_index=True)
-        short, node = token[order].astype(np.uint32), node[order]
-        ends = np.append(cuts, len(order))
-        columns = [[values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for values in (short, node)]
-        first = [known.tobytes(), *[b""] * (len(number) - 1)], [times.tobytes(), *[b""] * (len(number) - 1)]
-        return pa.RecordBatch.from_arrays([pa.array(number), *[pa.array(c, pa.binary()) for c in (*columns, *first)]],
-                                          ["range", "tokens", "nodes", "known", "times"])
+        tokens = _dealt((token >> np.uint64(32)) % np.uint64(ranges), token.astype(np.uint32), node)
+        counts = _dealt(known % np.uint64(ranges), known, times)
+        rows = [(n, *tokens.get(n, [b""] * 2), *counts.get(n, [b""] * 2)) for n in tokens.keys() | counts.keys()]
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 4])]
+        return pa.RecordBatch.from_arrays(columns, ["range", "tokens", "nodes", "known", "times"])
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -242,15 +244,15 @@ def _wanted_sets(rule: Rule) -> Callable:
         for part, tokens, first, node in text_sets(batches, rule):
             at = np.flatnonzero(part.column("node").to_numpy() == node.view(np.int64))
             tokens = [tokens[first[i]: first[i + 1]].tobytes() for i in at]
-            yield pa.RecordBatch.from_arrays([part.column("blocks").take(pa.array(at)), pa.array(node[at].view(np.int64)),
-                                              pa.array(np.diff(first)[at]), pa.array(tokens, pa.binary())], ["blocks", "node", "size", "tokens"])
+            yield pa.RecordBatch.from_arrays([*[part.column(c).take(pa.array(at)) for c in ("blocks", "doc_id", "node")],
+                                              pa.array(np.diff(first)[at]), pa.array(tokens, pa.binary())], ["blocks", "doc_id", "node", "size", "tokens"])
     return wanted
 
 
 def _compare(rule: Rule) -> Callable:
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         """Link the sets of one block, or those of one part with those of the other."""
-        block = block.drop_duplicates("node").sort_values("node")
+        block = block.drop_duplicates("node").sort_values(["doc_id", "node"])
         node, size, part = (block[c].to_numpy() for c in ("node", "size", "part"))
         token = np.unique(np.frombuffer(b"".join(block["tokens"]), dtype=np.uint64), return_inverse=True)[1]
         holder = np.repeat(np.arange(len(node)), size)
@@ -276,7 +278,8 @@ def _compare(rule: Rule) -> Callable:
                 if len(roots) > 1:
                     root[np.isin(root, roots)] = roots[0]
         tied = links > 0
-        return pd.DataFrame({"node": node[tied], "root": node[root[tied]], "links": links[tied]})
+        ids = block[["doc_id", "node"]].reset_index(drop=True)
+        return ids.assign(root=ids.iloc[root].to_dict("records"), links=links)[tied]
     return compare
 
 
@@ -340,30 +343,38 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     discard(keys)
     clustered = materialize(spark, sizes.join(clusters.withColumnRenamed("component", "cluster"), "node"), "clustered")
     wanted = materialize(spark, clustered.select("doc_id", "node").join(_blocks(clustered, rule), "node"), "wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    blocks = texts.join(wanted, "doc_id").select("text", "node", "blocks")
+    # Texts are dealt by id at every size; a table of wanted sets grows with the documents, so it isn't sent to every task.
+    blocks = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "node", "blocks")
     sets = blocks.mapInArrow(_wanted_sets(rule), T.StructType([
-        blocks.schema["blocks"], T.StructField("node", T.LongType()), T.StructField("size", T.LongType()), T.StructField("tokens", T.BinaryType())]))
-    met = sets.select("node", "size", "tokens", F.inline("blocks"))
-    linked = materialize(spark, met.groupBy("block").applyInPandas(_compare(rule), "node long, root long, links long"), "linked")
-    groups = components(linked.select(F.col("root").alias("a"), F.col("node").alias("b")))
+        blocks.schema["blocks"], *[T.StructField(c, T.LongType()) for c in ("doc_id", "node", "size")], T.StructField("tokens", T.BinaryType())]))
+    met = sets.select("doc_id", "node", "size", "tokens", F.inline("blocks"))
+    linked = materialize(spark, met.groupBy("block").applyInPandas(
+        _compare(rule), "doc_id long, node long, root struct<doc_id:long,node:long>, links long"), "linked")
+    # Sets are named by their least doc_id first, so the least node of a component names it.
+    groups = components(linked.select(F.col("root").alias("a"), F.struct("doc_id", "node").alias("b")))
     links = linked.groupBy("node").agg(F.sum("links").alias("n_links"))
-    told = members.join(groups, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = told.groupBy("component").agg(F.min("doc_id").alias("_least"))
-    return (told.join(least, "component")
-            .select("doc_id", "size", F.when(F.col("size") > 0, F.col("_least")).otherwise(F.col("doc_id")).alias("component"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    told = (sizes.where("size > 0").join(groups.select("node.node", "component"), "node", "left").join(links, "node", "left")
+            .select("node", F.coalesce("component.doc_id", "doc_id").alias("component"), "n_links"))
+    return (members.select("doc_id", "node", "size").join(told, "node", "left")
+            .select("doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Documents without their near copies: of each component the row with the least doc_id stays.
 
-    Rows without an id always stay.
+    Rows without an id always stay.  Of rows with equal id and text one stays.
+    All columns are kept, whatever their names.
     """
     spark = docs.sparkSession
-    extra = similar_documents(docs, rule).where("doc_id != component").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id", "_same").orderBy("_same")
-    return (docs.join(materialize(spark, extra, "copies"), "doc_id", "left_anti")
-            .withColumn("_same", F.when(F.col("doc_id").isNotNull(), F.xxhash64("text")).otherwise(F.monotonically_increasing_id()))
-            .withColumn("_row", F.row_number().over(once)).where("_row = 1").select(*docs.columns))
+    extra = similar_documents(docs, rule).where("doc_id != component").select(F.col("doc_id").alias("id")).distinct()
+    extra = materialize(spark, extra, "copies")
+    kept = docs.join(extra, docs["doc_id"] == extra["id"], "left_anti")
+    # Repeated rows are rare: they are found by a short key, and only they are brought together.
+    same = F.xxhash64("text")
+    again = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("id"), same.alias("same")).count().where("count > 1")
+    again = materialize(spark, again.drop("count"), "repeated")
+    repeated = (F.col("doc_id") == F.col("id")) & (same == F.col("same"))
+    once = (kept.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id"), F.col("text"))
+            .join(again, repeated, "left_semi").groupBy("doc_id", F.xxhash64("text")).agg(F.first("row").alias("row")).select("row.*"))
+    ids = again.select(F.struct("id", "same").alias("_again"))
+    return kept.join(ids, F.struct(kept["doc_id"], F.xxhash64(kept["text"])) == ids["_again"], "left_anti").union(once)

@@ -9,7 +9,7 @@ order into buckets first:
   window partitioned by (group, bucket) finishes the job.  A hot group is
   spread over as many buckets as its size needs.
 * :func:`exact_quantiles` - exact, interpolated quantiles from running
-  totals over the counts of distinct values.
+  totals over the counts of distinct values; :func:`grouped_quantiles` per group.
 * :func:`lowest_k_threshold` - the (hash, key) cut that selects exactly k
   rows with the smallest hash per group, by refining a hash histogram.
 """
@@ -62,7 +62,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         *[F.coalesce(F.sum(f"_t_{v}").over(wb), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = tagged.join(offsets, [*group_cols, "_bucket"], "left")
+    same = [F.col(f"t.`{c}`").eqNullSafe(F.col(f"o.`{c}`")) for c in [*group_cols, "_bucket"]]
+    out = tagged.alias("t").join(offsets.alias("o"), same, "left").select("t.*", *[f"_o_{v}" for v in value_cols])
     return out.select(
         *df.columns,
         *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"cum_{v}") for v in value_cols])
@@ -91,6 +92,26 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
     return out
 
 
+def grouped_quantiles(df: DataFrame, group_cols: list[str], col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``col`` per group, one column per entry of ``probs``; see :func:`exact_quantiles`.
+
+    Values are counted first and their running totals bucketed, so a group may
+    hold any share of the rows.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*group_cols, F.col(col).alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(df.sparkSession, counts, "value_counts")
+    size = counts.groupBy(*group_cols).agg(F.sum("n").alias("_size"))
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in group_cols]
+    ranked = running_totals(counts, group_cols, "x", ["n"]).alias("t").join(size.alias("s"), same).select("t.*", "_size")
+    found = []
+    for name, p in probs.items():
+        at = F.lit(p) * (F.col("_size") - 1)
+        found += [F.min(F.when(F.col("cum_n") > F.floor(at), F.col("x"))).alias(f"_low_{name}"),
+                  F.min(F.when(F.col("cum_n") > F.ceil(at), F.col("x"))).alias(f"_high_{name}"), F.first(at - F.floor(at)).alias(f"_part_{name}")]
+    between = [(F.col(f"_low_{n}") + (F.col(f"_high_{n}") - F.col(f"_low_{n}")) * F.col(f"_part_{n}")).alias(n) for n in probs]
+    return ranked.groupBy(*group_cols).agg(*found).select(*group_cols, *between)
+
+
 def exact_ceil(share: float | str | Fraction, n: int) -> int:
     """ceil(share * n) in exact arithmetic (0.3 means 3/10, not its binary float)."""
     frac = share if isinstance(share, Fraction) else Fraction(str(share))

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["field_specimens", "labelled_records", "prediction_log", "scoring_batches", "upload_lines",
-          "split_members", "lineage_log", "model_metrics"]
+          "split_members", "lineage_log", "model_metrics", "ingest_lineage", "request_predictions"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
@@ -57,7 +57,11 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+    def key(v):
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return 1, round(v, 6)
+        return (0, 0) if v is None else (2, str(v))
+    return tuple(key(v) for v in row)
 
 
 def assert_same(spark_df, ref: pd.DataFrame, rel: float = 1e-6, abs_tol: float = 1e-9) -> None:

@@ -39,6 +39,17 @@ def split_random(df: DataFrame, test_share=0.3, seed: int = 42, key: str = "id",
     return h.withColumn("split", F.when(below_threshold("_h", key, cut), labels[1]).otherwise(labels[0])).drop("_h")
 
 
+def split_folds(df: DataFrame, folds: int, seed: int = 42, key: str = "id") -> DataFrame:
+    """Add ``fold``, 0 to ``folds`` - 1: sizes differ by one row at most and depend on seed and keys alone."""
+    h = df.withColumn("_h", key_hash(seed, "fold", F.col(key)))
+    n = df.count()
+    cuts = [lowest_k_threshold(h, [], "_h", key, {(): n * i // folds})[()] for i in range(1, folds)]
+    fold = F.lit(folds - 1)
+    for i, cut in reversed(list(enumerate(cuts))):
+        fold = F.when(below_threshold("_h", key, cut), i).otherwise(fold)
+    return h.withColumn("fold", fold).drop("_h")
+
+
 def stratified_quotas(counts: dict, n_test: int) -> dict:
     """floor(n_test*n_k/n) per class, remaining rows to the largest
     fractional parts (ties to the smaller class value)."""

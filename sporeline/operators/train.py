@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeline.operators import fitted as FT
+from sporeline.session import materialize
 
 LABEL = "class_encoded"
 
@@ -103,6 +104,18 @@ def logistic_settings(n_rows: int, C: float = 1.0) -> dict:
                 maxIter=1000, tol=1e-10)
 
 
+def in_order(df: DataFrame, key: str = "id") -> DataFrame:
+    """Training rows written in an order that depends on their keys alone.
+
+    MLlib draws its samples by partition and position, so only then do equal
+    rows and seeds give equal models.  Small tables get few partitions: every
+    level of every tree is a job of its own.
+    """
+    rows = df.count()
+    parts = max(min(rows // 10_000, 200), rows // 500_000) + 1
+    return materialize(df.sparkSession, df.repartition(parts, key).sortWithinPartitions(key), "training")
+
+
 def fit_on_prepared(prep: PipelineModel, prepared: DataFrame, kind: str, fill_cols: list[str],
                     **settings) -> PipelineModel:
     """Fit fill + assembler + classifier on rows already through the
@@ -111,10 +124,10 @@ def fit_on_prepared(prep: PipelineModel, prepared: DataFrame, kind: str, fill_co
     stages = without_onehot(prep)
     fill = FT.MedianImputer([c for c in fill_cols if c in prepared.columns], exact=False).fit(prepared)
     assembler = assembler_for(prep, prepared.columns, ["id", LABEL])
-    vec = assembler.transform(fill.transform(prepared)).withColumn(LABEL, F.col(LABEL).cast("double"))
+    vec = assembler.transform(fill.transform(prepared)).select("id", "features", F.col(LABEL).cast("double").alias(LABEL))
     if kind == "logistic" and not settings:
         settings = logistic_settings(prepared.count())
-    model = classifier(kind, **settings).fit(vec)
+    model = classifier(kind, **settings).fit(in_order(vec))
     return PipelineModel([*stages, fill, assembler, model])
 
 
@@ -145,35 +158,29 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(assembler.feature_names(), imp))
 
 
-def fit_one_vs_rest(vec: DataFrame, kind: str, classes: list[int], parallelism: int = 4,
-                    label: str = LABEL, **settings) -> list:
-    """One binary model per class (label == k against the rest).
+def _by_class(vec: DataFrame, classes: list[int]) -> DataFrame:
+    """Each row once for every class, which joins the features as indicators."""
+    marks = F.array(*[F.when(F.col("_class") == i, 1.0).otherwise(0.0) for i in range(len(classes))])
+    return (vec.withColumn("_class", F.explode(F.array(*[F.lit(i) for i in range(len(classes))])))
+            .withColumn("features", array_to_vector(F.concat(vector_to_array("features"), marks))))
+
+
+def fit_multiclass_boosting(vec: DataFrame, classes: list[int], **settings):
+    """Boosted trees over several classes; ``vec`` has id, features and label.
 
-    MLlib's boosted trees are binary only; fitting one model per class,
-    several at once from driver threads, gives a multiclass booster whose
-    scoring stays in JVM expressions (see :func:`one_vs_rest_probabilities`).
+    MLlib boosts two classes only.  So each row stands once for every class,
+    and one model learns whether that class is the row's own.  All classes
+    share its trees, a tenth of the jobs that ten models take.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit(k):
-        data = vec.withColumn(label, (F.col(label) == F.lit(float(k))).cast("double"))
-        return classifier(kind, **settings).fit(data)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, classes))
-
-
-def one_vs_rest_probabilities(models: list, vec: DataFrame, keep: list[str]) -> DataFrame:
-    """Per-class positive probabilities, normalised to sum to 1 (``probs``),
-    and the arg-max class index (``pred_index``)."""
-    out = vec
-    cols = []
-    for i, m in enumerate(models):
-        name = f"_p{i}"
-        out = m.transform(out).withColumn(name, vector_to_array(F.col("probability"))[1]) \
-            .drop("rawPrediction", "probability", "prediction")
-        cols.append(name)
-    total = sum((F.col(c) for c in cols), F.lit(0.0))
-    probs = F.array(*[F.when(total > 0, F.col(c) / total).otherwise(F.lit(1.0 / len(cols))) for c in cols])
-    res = out.select(*keep, probs.alias("probs"))
-    return res.withColumn("pred_index", (F.array_position(F.col("probs"), F.array_max("probs")) - 1).cast("int"))
+    stacked = _by_class(vec, classes)
+    own = F.element_at(F.array(*[F.lit(float(k)) for k in classes]), F.col("_class") + 1)
+    return classifier("boosted_trees", **settings).fit(in_order(stacked.withColumn(LABEL, (F.col(LABEL) == own).cast("double")).drop("_class")))
+
+
+def class_probabilities(model, vec: DataFrame, classes: list[int], keep: list[str]) -> DataFrame:
+    """Columns ``keep``, which must include a key, the probability of each class (``probs``) and the likeliest one's index."""
+    scored = model.transform(_by_class(vec, classes)).select(*keep, "_class", vector_to_array(F.col("probability"))[1].alias("p"))
+    rows = scored.groupBy(*keep).agg(F.array_sort(F.collect_list(F.struct("_class", "p"))).alias("all")).withColumn("all", F.col("all.p"))
+    total = F.aggregate("all", F.lit(0.0), lambda a, p: a + p)
+    probs = F.transform("all", lambda p: F.when(total > 0, p / total).otherwise(1.0 / len(classes)))
+    return rows.select(*keep, probs.alias("probs")).withColumn("pred_index", (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sporeline.functions.text import nan_to_null
 from sporeline.operators import clean as C
 from sporeline.operators import evaluate as EV
 from sporeline.operators import fitted as FT
@@ -27,7 +28,7 @@ from sporeline.session import materialize, work_dir
 from sporeline.sources import models as REG
 
 log = logging.getLogger(__name__)
-SPEC_VERSION = 3
+SPEC_VERSION = 4
 LABEL = "class_encoded"
 
 SETTINGS = {
@@ -125,21 +126,23 @@ def train_decision_tree(spark: SparkSession, root: str) -> DataFrame:
 LOGISTIC_HOT = ["cap_shape", "cap_color", "gill_color", "stem_color", "habitat", "season"]
 
 
-def train_logistic(spark: SparkSession, root: str, C_value: float = 1.0) -> DataFrame:
-    """L2 logistic regression on all prepared rows; one row per coefficient."""
-    df = specimens(spark, root)
+def logistic_on_prepared(df: DataFrame, C_value: float = 1.0) -> tuple[PipelineModel, DataFrame, list, list[float], float]:
+    """L2 logistic regression on all prepared rows: preparation, prepared rows, feature spec, coefficients and intercept."""
     prep = R.onehot_recipe().fit(df)
     prepared = TR.prepare(prep, df)
     hot = next(s for s in prep.stages if isinstance(s, FT.OneHotModel)).getState()
     spec = [[c, c, None] for c in [*P.MEASUREMENTS, "does_bruise_or_bleed_encoded", "has_ring_encoded"]]
     spec += [[FT.indicator_name(c, v), c, v] for c in LOGISTIC_HOT for v in hot.get(c, [])]
-    assembler = TR.FeatureAssembler(spec)
-    vec = assembler.transform(prepared).withColumn(LABEL, F.col(LABEL).cast("double"))
-    n = prepared.count()
-    model = TR.classifier("logistic", **TR.logistic_settings(n, C_value)).fit(vec)
-    names = assembler.feature_names() + ["__intercept__"]
-    values = list(model.coefficients.toArray()) + [model.intercept]
-    return spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, coefficient double")
+    vec = TR.in_order(TR.FeatureAssembler(spec).transform(prepared).select("id", "features", F.col(LABEL).cast("double").alias(LABEL)))
+    model = TR.classifier("logistic", **TR.logistic_settings(vec.count(), C_value)).fit(vec)
+    return prep, prepared, spec, model.coefficients.toArray().tolist(), float(model.intercept)
+
+
+def train_logistic(spark: SparkSession, root: str, C_value: float = 1.0) -> DataFrame:
+    """L2 logistic regression on all prepared rows; one row per coefficient."""
+    _, _, spec, coefficients, intercept = logistic_on_prepared(specimens(spark, root), C_value)
+    names = [name for name, _, _ in spec] + ["__intercept__"]
+    return spark.createDataFrame(list(zip(names, [*coefficients, intercept])), "feature string, coefficient double")
 
 
 def overfit_frame(spark, root, kind="boosted_trees", data: DataFrame | None = None) -> DataFrame:
@@ -187,35 +190,27 @@ def feature_importance_topk(spark: SparkSession, root: str, k: int = 20) -> Data
     return out.withColumn("dominance", F.lit(top).cast("double"))
 
 
-def align_wide(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    """align_features over a wide table whose generated names may differ only
-    by case: columns are matched by exact name through their positions."""
-    pos = [f"_{i}" for i in range(len(df.columns))]
-    by_name = {c: p for c, p in zip(df.columns, pos)}
-    x = df.toDF(*pos)
-    return x.select(*[F.col(by_name[k]).alias(k) for k in keep],
-                    F.array(*[F.col(by_name[f]).cast("double") if f in by_name else F.lit(0.0)
-                              for f in features]).alias("_x"))
+def score_aligned(model: PipelineModel, prep: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Scores of prepared (wide, one-hot) rows: each feature of the model is taken from the column of that name, or is 0."""
+    columns = R.feature_list(prep, prepared.columns, ["id"])
+    fills = next(s for s in model.stages if isinstance(s, FT.FillModel)).getState()
+
+    def value(feature: str) -> Column:
+        if feature not in columns:
+            return F.lit(0.0)
+        found = F.col(f"`{columns[feature]}`").cast("double")
+        return found if fills.get(feature) is None else F.coalesce(nan_to_null(found), F.lit(fills[feature]))
+    vec = prepared.select("id", array_to_vector(F.array(*[value(f) for f in _features(model)])).alias("features"))
+    p1 = vector_to_array(F.col("probability"))[1]
+    return model.stages[-1].transform(vec).select("id", (p1 > 0.5).cast("int").alias("pred"), (1 - p1).alias("proba_0"), p1.alias("proba_1"))
 
 
 def score_prepared(spark: SparkSession, root: str) -> DataFrame:
-    """Score prepared (wide, one-hot) test rows after aligning them to the
-    model's feature list."""
-    from pyspark.ml.functions import array_to_vector
-    model, meta = trained_on_prepared(spark, root, "boosted_trees")
+    """Score the prepared rows of the test part after aligning them to the model's features."""
+    model, _ = trained_on_prepared(spark, root, "boosted_trees")
     df = specimens(spark, root)
     prep, data = prepared_split(df)
-    wide = prep.transform(df).join(_ids(data, "test"), "id", "left_semi")
-    aligned = align_wide(wide, meta["features"], ["id"])
-    fill = next(s for s in model.stages if isinstance(s, FT.FillModel))
-    fills = fill.getState()
-    feats = meta["features"]
-    arr = F.array(*[F.coalesce(F.col("_x")[i], F.lit(fills[f])) if fills.get(f) is not None else F.col("_x")[i]
-                    for i, f in enumerate(feats)])
-    vec = aligned.select("id", array_to_vector(arr).alias("features"))
-    out = model.stages[-1].transform(vec).select("id", vector_to_array(F.col("probability"))[1].alias("proba_1"))
-    return out.select("id", (F.col("proba_1") > 0.5).cast("int").alias("pred"),
-                      (1 - F.col("proba_1")).alias("proba_0"), "proba_1")
+    return score_aligned(model, prep, prep.transform(df).join(_ids(data, "test"), "id", "left_semi"))
 
 
 def request_rows(log: DataFrame) -> DataFrame:

@@ -181,8 +181,8 @@ def recipe_onehot(spark: SparkSession, root: str) -> DataFrame:
     out = model.transform(df)
     target = work_dir(spark, "recipe_onehot")
     model.write().overwrite().save(target + "/pipeline")
-    features = C.select_features(out)
-    spark.createDataFrame([(json.dumps(features),)], "features string").coalesce(1) \
+    features = R.feature_list(model, C.select_features(out), [])
+    spark.createDataFrame([(json.dumps(list(features)),)], "features string").coalesce(1) \
         .write.text(target + "/feature_list")
     return out
 

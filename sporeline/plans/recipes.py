@@ -60,6 +60,17 @@ def baseline_recipe(df: DataFrame) -> Pipeline:
     ])
 
 
+def feature_list(prep: PipelineModel, columns: list[str], exclude: list[str]) -> dict[str, str]:
+    """Features of a prepared table, in order, and the column of each.
+
+    Names are the exact ones, ``<column>_<value>``; columns that would differ
+    only by case carry a suffix, which is no part of the name.
+    """
+    hot = next((s for s in prep.stages if isinstance(s, FT.OneHotModel)), None)
+    names = dict(zip(hot.column_names(), hot.feature_names())) if hot else {}
+    return {names.get(c, c): c for c in columns if c not in exclude}
+
+
 def scoring_model(model: PipelineModel, impute: bool = False) -> PipelineModel:
     """The fitted recipe for scoring: same state, outlier filter off,
     label handling skipped, so every request row gets a prediction.

@@ -280,16 +280,18 @@ def onehot_train_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Fit, save, reload in a new session and check identical scores."""
     model, meta = onehot_pipeline(spark, root, fresh=True)
+    df = C.encode_target(specimens(spark, root))
+    split = SP.split_stratified(df.select("id", LABEL), LABEL, 0.2, P.SEED)
+    test = specimens(spark, root).join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
+    a = materialize(spark, TR.score(R.scoring_model(model), test, ["id"]), "original_scores")
+    judged = a.join(df.select("id", F.col(LABEL).alias("label")), "id").select("label", F.col("pred").alias("prediction"), F.lit(1).alias("_g"))
+    meta["metrics"] = EV.weighted_metrics(judged, ["_g"]).drop("_g").first().asDict()
     path = work_dir(spark, "model_save_reload") + "/pipeline"
     REG.save_atomic(spark, model, path, meta)
     other = spark.newSession()
     reloaded, meta2 = REG.load(other, path)
-    if meta2.get("features") != meta["features"]:
-        raise AssertionError("saved feature list differs from the fitted one")
-    df = C.encode_target(specimens(spark, root))
-    split = SP.split_stratified(df.select("id", LABEL), LABEL, 0.2, P.SEED)
-    test = specimens(spark, root).join(split.where(F.col("split") == "test").select("id"), "id", "left_semi")
-    a = TR.score(R.scoring_model(model), test, ["id"])
+    if meta2 != meta:
+        raise AssertionError("saved features or metrics differ from the fitted model's")
     b = TR.score(R.scoring_model(reloaded), test, ["id"]).select(
         "id", F.col("pred").alias("pred_r"), F.col("p1").alias("p1_r"))
     j = a.join(b, "id")

@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeline.operators import evaluate as EV
 from sporeline.operators.profile import utc_day
 from sporeline.plans import presets as P
-from sporeline.session import work_dir
+from sporeline.session import materialize, work_dir
 from sporeline.sources.tables import read_table
 from sporeline.functions.text import strip_ws
 
@@ -148,9 +147,8 @@ def accuracy_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row per model: metrics, stability, calibration, overall score, bands."""
-    # the labelled join feeds three metric families: keep it after its first
-    # computation (blocks lost with an executor are recomputed from lineage)
-    lp = _lp(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    # The labelled join feeds three metric families: it is written once.
+    lp = materialize(spark, _lp(spark, root), "scorecard")
     metrics = EV.binary_metrics(lp, ["model_type"]).drop("rows")
     auc = EV.roc_auc(lp, ["model_type"]).select("model_type", "auc")
     stats = EV.prediction_stats(logs(spark, root).withColumnRenamed("prediction_probability", "p"), ["model_type"])
@@ -238,13 +236,13 @@ def daily_model_metrics(spark: SparkSession, root: str, history: str | None = No
     """Daily model metrics appended to a history partitioned by day;
     rerunning a day replaces that day's partition."""
     out = daily_metrics_frame(_lp(spark, root))
-    target = history or work_dir(spark, "metric_history", fresh=False) + f"/{_tag(root)}"
+    target = history or work_dir(spark, "metric_history", fresh=False) + f"/{table_tag(root)}"
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     return out
 
 
-def _tag(root: str) -> str:
+def table_tag(root: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]
 
 

@@ -187,6 +187,13 @@ def recipe_onehot(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def widen_integers(spark: SparkSession, root: str) -> DataFrame:
+    """The main preparation with its integer features as doubles; key and label keep their types."""
+    df = specimens(spark, root)
+    out = fit_onehot(df).transform(df)
+    return C.widen_integers(out, C.select_features(out))
+
+
 def recipe_scaled_frame(df: DataFrame) -> tuple[PipelineModel, DataFrame]:
     model = R.scaled_recipe(df).fit(df)
     return model, model.transform(df)
@@ -198,6 +205,9 @@ def recipe_scaled(spark: SparkSession, root: str) -> DataFrame:
     df = specimens(spark, root)
     model, out = recipe_scaled_frame(df)
     model.write().overwrite().save(work_dir(spark, "recipe_scaled") + "/pipeline")
+    bad = [r.asDict() for r in PR.nonfinite_counts(out, exclude=["id"]).where("warn").collect()]
+    if bad:
+        log.warning("columns with missing or infinite values after the preparation: %s", bad)
     return out.drop("data_version", "created_at")
 
 

@@ -4,6 +4,7 @@ split export and the database-style ETL that stores a three-way split."""
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -23,6 +24,8 @@ from sporeline.sources.tables import read_table
 
 LABEL = "class_encoded"
 
+log = logging.getLogger(__name__)
+
 
 def split_random(spark: SparkSession, root: str, test_share=0.3, seed: int = P.SEED) -> DataFrame:
     """Seeded train/test split of exact size."""
@@ -37,8 +40,11 @@ def split_stratified(spark: SparkSession, root: str, test_share=0.2, seed: int =
 
 def split_three_way(spark: SparkSession, root: str, test_share=0.2, val_share=0.1,
                     seed: int = P.SEED) -> DataFrame:
-    """Train/test/validation split of exact sizes (70/20/10 by default)."""
-    out, _sizes = SP.split_three_way(specimens(spark, root).select("id"), test_share, val_share, seed)
+    """Train/test/validation split of exact sizes (70/20/10 by default); the
+    sizes are logged and written beside it."""
+    out, sizes = SP.split_three_way(specimens(spark, root).select("id"), test_share, val_share, seed)
+    log.info("split sizes: %s", sizes)
+    spark.createDataFrame(list(sizes.items()), "split string, rows long").write.parquet(work_dir(spark, "split_sizes") + "/sizes")
     return out
 
 
@@ -207,6 +213,7 @@ def stored_split_train_and_select(spark: SparkSession, root: str) -> DataFrame:
                          wm["recall_weighted"], wm["f1_weighted"]))
     out = spark.createDataFrame(rows, "experiment_id string, model string, _pos int, test_rows long, accuracy double, "
                                       "precision_weighted double, recall_weighted double, f1_weighted double")
+    out.drop("_pos").write.parquet(f"{base}/metrics")
     from pyspark.sql import Window
     w = Window.partitionBy("experiment_id").orderBy(F.desc("accuracy"), "_pos")  # two rows per experiment
     return out.withColumn("is_best", F.row_number().over(w) == 1).drop("_pos")

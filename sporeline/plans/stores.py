@@ -16,31 +16,19 @@ from sporeline.sources.tables import read_table
 AS_OF = datetime(2024, 6, 30, tzinfo=timezone.utc)
 
 
-def transfer_recent(log: DataFrame, target: DataFrame | None, as_of: datetime,
-                    window: timedelta = timedelta(days=1)) -> DataFrame:
-    """Log rows with created_at in (as_of - window, as_of] not yet in ``target``."""
+def run_transfer(spark: SparkSession, log: DataFrame, table: str, as_of: datetime, window: timedelta = timedelta(days=1)) -> DataFrame:
+    """Append log rows with created_at in (as_of - window, as_of] to the
+    analytics table, skipping ids already there."""
     lo = as_of - window
     rows = log.where((F.col("created_at") > F.lit(lo)) & (F.col("created_at") <= F.lit(as_of))).drop("record_id")
-    if target is not None:
-        rows = rows.join(target.select("id"), "id", "left_anti")
-    return rows
-
-
-def run_transfer(spark: SparkSession, log: DataFrame, table: str, as_of: datetime) -> DataFrame:
-    """Append the new recent rows to the analytics table (anti join on id),
-    publishing a new snapshot that holds old and new rows."""
-    current = store.read_current(spark, table)
-    new_rows = transfer_recent(log, current, as_of)
-    merged = new_rows if current is None else current.unionByName(new_rows)
-    store.publish(spark, merged, table)
-    return store.read_current(spark, table)
+    return store.append_new(spark, rows, table, ["id"], "created_at")
 
 
 def recent_log_transfer(spark: SparkSession, root: str, as_of: datetime = AS_OF,
                         table: str | None = None) -> DataFrame:
     """Copy the last day of the prediction log to an analytics table,
     adding only rows not already copied."""
-    table = table or work_dir(spark, "analytics_predictions")
+    table = table or work_dir(spark, "analytics") + "/predictions"
     return run_transfer(spark, logs(spark, root), table, as_of)
 
 

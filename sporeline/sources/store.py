@@ -1,6 +1,7 @@
 """Append-only and merge-by-key table writes on Parquet folders.
 
-Each write lands in a new, uniquely named snapshot folder and is then
+:func:`append_new` adds files to a table divided by day and leaves those
+already there alone.  :func:`publish` replaces small tables whole: each write lands in a new, uniquely named snapshot folder and is then
 published by writing a small pointer file, so a job that dies midway
 leaves the previous snapshot intact and a rerun neither loses nor
 duplicates rows.
@@ -12,6 +13,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DAY = "_day"
 
 
 def _is_local(path: str) -> bool:
@@ -56,3 +61,26 @@ def publish(spark: SparkSession, df: DataFrame, table: str, partition_by: list[s
     else:
         spark.createDataFrame([(name,)], "v string").coalesce(1).write.mode("overwrite").text(f"{table}/_CURRENT")
     return f"{table}/{name}"
+
+
+def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows that :func:`append_new` added to ``table``."""
+    return spark.read.schema(T.StructType([*schema, T.StructField(DAY, T.DateType())])).parquet(table).drop(DAY)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, table: str, keys: list[str], at: str) -> DataFrame:
+    """Append the rows whose keys ``table`` lacks, and return the table.
+
+    Rows with equal keys must have the same time ``at``.  Only the days of the
+    new rows are searched for their keys, and no stored file is written again,
+    so a run repeated after a stop adds nothing twice.
+    """
+    day = F.coalesce(F.to_date(at), F.to_date(F.lit("1900-01-01")))
+    fresh = rows.dropDuplicates(keys).withColumn(DAY, day)
+    if _exists(spark, table):
+        days = [r[0] for r in fresh.select(DAY).distinct().collect()]
+        schema = T.StructType([*[rows.schema[k] for k in keys], T.StructField(DAY, T.DateType())])
+        held = spark.read.schema(schema).parquet(table).where(F.col(DAY).isin(days))
+        fresh = fresh.join(held.drop(DAY), keys, "left_anti")
+    fresh.select(*rows.columns, DAY).write.mode("append").partitionBy(DAY).parquet(table)
+    return read_appended(spark, table, rows.schema)

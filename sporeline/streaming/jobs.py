@@ -53,16 +53,6 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, keys: list[s
     store.publish(spark, merged, table)
 
 
-def append_new(spark: SparkSession, table: str, batch: DataFrame, keys: list[str]) -> None:
-    """Append rows whose keys are not stored yet (idempotent append)."""
-    current = store.read_current(spark, table)
-    fresh = batch.dropDuplicates(keys)
-    if current is not None:
-        fresh = fresh.join(current.select(*keys), keys, "left_anti")
-        fresh = current.unionByName(fresh)
-    store.publish(spark, fresh, table)
-
-
 # ------------------------------------------------------------------ daily volume
 
 def daily_volume(stream: DataFrame, lateness: str = "72 hours") -> DataFrame:
@@ -149,9 +139,10 @@ def prediction_stream_scoring(spark: SparkSession, root: str, work: str, model:
     table = f"{work}/stream_predictions"
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        append_new(spark, table, batch, ["id", "updated_at"])
+        store.append_new(spark, batch, table, ["id", "updated_at"], "updated_at")
 
-    query = (stream_scores(stream, model).writeStream.outputMode("append").foreachBatch(merge)
+    scores = stream_scores(stream, model)
+    query = (scores.writeStream.outputMode("append").foreachBatch(merge)
              .option("checkpointLocation", f"{work}/stream_predictions_checkpoint").start())
     run_until_idle(query)
-    return store.read_current(spark, table)
+    return store.read_appended(spark, table, scores.schema)

@@ -23,8 +23,20 @@ def test_transfer_twice_adds_nothing(spark, tmp_path):
     log = spark.createDataFrame(rows, "id long, record_id long, created_at timestamp")
     table = str(tmp_path / "analytics")
     first = sorted(r.id for r in stores.run_transfer(spark, log, table, as_of).collect())
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "analytics").rglob("*.parquet")}
     second = sorted(r.id for r in stores.run_transfer(spark, log, table, as_of).collect())
     assert first == second == [1, 3, 5]
+    assert files and all(f.stat().st_mtime_ns == t for f, t in files.items())
+
+
+def test_append_skips_rows_already_stored(spark, tmp_path):
+    """Repeated rows, a row without a time, an empty batch, and a later batch that brings one new row."""
+    day = dt.datetime(2024, 5, 1, 12)
+    table, schema = str(tmp_path / "t"), "id long, at timestamp, v double"
+    rows = [(1, day, 1.0), (2, day, 2.0), (2, day, 2.0), (3, None, 3.0)]
+    for batch in ([], rows, rows, [*rows[:1], (4, day + dt.timedelta(days=3), 4.0)]):
+        got = store.append_new(spark, spark.createDataFrame(batch, schema), table, ["id", "at"], "at")
+    assert got.columns == ["id", "at", "v"] and sorted((r.id, r.v) for r in got.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0)]
 
 
 def test_current_records_latest_version_and_count(spark):

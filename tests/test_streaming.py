@@ -50,12 +50,3 @@ def test_daily_volume_stream_equals_batch(spark, tmp_path):
         "model_type", utc_day(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction_label") == "Poisonous").alias("k")).collect()}
     assert got == expect
-
-
-def test_idempotent_append_skips_known_keys(spark, tmp_path):
-    table = str(tmp_path / "t")
-    a = spark.createDataFrame([(1, 1.0), (2, 2.0), (2, 2.0)], "id long, v double")
-    jobs.append_new(spark, table, a, ["id"])
-    jobs.append_new(spark, table, a, ["id"])
-    from sporeline.sources import store
-    assert sorted(r.id for r in store.read_current(spark, table).collect()) == [1, 2]

@@ -13,7 +13,7 @@ from sporeline.operators import split as SP
 from sporeline.operators import train as TR
 from sporeline.plans import explain, modeling, presets as P
 from sporeline.plans import recipes as R
-from sporeline.plans import tuning
+from sporeline.plans import report, tuning, uploads
 
 COLUMNS = ["cap_shape", "cap_surface", "cap_color", "gill_attachment", "gill_color", "stem_color", "ring_type", "habitat", "season"]
 
@@ -49,7 +49,7 @@ def test_prepared_and_raw_rows_get_the_same_score(specimens, prepared):
     assert "cap_shape_a" in names and not any(n.endswith("_upper") for n in names) and set(modeling._features(model)) <= set(names)
 
 
-def test_contributions_add_up_and_follow_the_features(spark, prepared, monkeypatch):
+def test_contributions_add_up_and_follow_the_features(spark, prepared):
     prep, rows = prepared
     spec = [["cap_diameter", "cap_diameter", None], ["has_ring_encoded", "has_ring_encoded", None], ["cap_shape_a", "cap_shape", "a"], ["cap_shape_b", "cap_shape", "b"],
             ["season_x", "season", "x"]]
@@ -93,8 +93,7 @@ def test_cross_validation_prefers_the_depth_that_the_data_need(spark):
     assert len(flat) == len(deep) == 3 and min(deep) == 1.0 and max(flat) < 0.8
 
 
-def test_backtest_never_trains_on_the_month_or_later(specimens, monkeypatch):
-    monkeypatch.setattr(P, "RARE_THRESHOLD", 20)
+def test_backtest_never_trains_on_the_month_or_later(specimens):
     settings = dict(numTrees=5, maxDepth=4, seed=1)
     early = specimens.where("created_at < '2024-02-10'")
     full = {(r.month, r.model): r for r in tuning.backtest(specimens, settings).collect()}
@@ -110,3 +109,32 @@ def test_several_classes_share_one_booster(spark):
     model = TR.fit_multiclass_boosting(vec, [0, 2, 4], maxIter=8, maxDepth=4, seed=1)
     got = TR.class_probabilities(model, vec, [0, 2, 4], ["id", "class_encoded"]).collect()
     assert len(got) == 300 and all(r.pred_index * 2 == r.class_encoded and sum(r.probs) == pytest.approx(1) for r in got)
+
+
+def test_files_of_any_dialect_get_equal_predictions(spark, prepared, tmp_path):
+    """Made-up uploads: the same rows with other delimiters, header styles, line ends, with and without a label; and one without columns."""
+    prep, rows = prepared
+    model = TR.fit_on_prepared(prep, rows, "decision_tree", P.MEASUREMENTS, maxDepth=4, seed=1)
+    data = [("A", "3.5"), ("a", "99"), ("", "1.5"), ("unseen", "x")]
+    files = {"a.csv": "class;cap-shape;cap-diameter\n" + "".join(f"p;{s};{d}\n" for s, d in data),
+             "b.csv": "Cap-Shape ,CAP_DIAMETER\r\n" + "".join(f"{s},{d}\r\n" for s, d in data),
+             "c.csv": "cap_shape\tcap_diameter\tclass\n\n" + "".join(f"{s}\t{d}\n" for s, d in data), "d.csv": "justone\nx\n"}
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text, newline="")
+    got = uploads.score_files(spark, str(tmp_path / "in"), model, str(tmp_path / "out")).collect()
+    found = {(r.file_path[-5], r.line_no): (r.pred, r.proba_0, r.proba_1) for r in got}
+    assert len(found) == len(got) == 12 and all(a + b == pytest.approx(1) and p == (b > 0.5) for p, a, b in found.values())
+    for i in range(4):
+        assert found["a", i + 2] == found["b", i + 2] == found["c", i + 3]
+    assert found["a", 2] != found["a", 3]
+    assert [r.file_path[-5:] for r in spark.read.parquet(f"{tmp_path}/out/rejected").collect()] == ["d.csv"]
+
+
+def test_report_keeps_its_three_parts_apart(spark):
+    drift = spark.createDataFrame([("habitat", 0.1, 0.9, False)], "column_name string, statistic double, p_value double, drifted boolean")
+    quality = spark.createDataFrame([("0", 1.0, 0.5, 0.7, 3)], "row_label string, precision double, recall double, f1 double, support long")
+    top = spark.createDataFrame([(1, "cap_shape_a", 0.4)], "rank int, feature string, importance double")
+    assert {tuple(r) for r in report.combine(drift, quality, top).collect()} == {
+        ("drift", "habitat", None, 0.1, 0.9, False, None, None, None, None, None), ("report", "0", None, None, None, None, 1.0, 0.5, 0.7, 3, None),
+        ("importance", "1", "cap_shape_a", None, None, None, None, None, None, None, 0.4)}

@@ -81,6 +81,7 @@ def append_new(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]
         days = [r[0] for r in fresh.select(DAY).distinct().collect()]
         schema = T.StructType([*[rows.schema[k] for k in keys], T.StructField(DAY, T.DateType())])
         held = spark.read.schema(schema).parquet(table).where(F.col(DAY).isin(days))
-        fresh = fresh.join(held.drop(DAY), keys, "left_anti")
+        same = [F.col(f"new.`{k}`").eqNullSafe(F.col(f"old.`{k}`")) for k in keys]
+        fresh = fresh.alias("new").join(held.alias("old"), same, "left_anti")
     fresh.select(*rows.columns, DAY).write.mode("append").partitionBy(DAY).parquet(table)
     return read_appended(spark, table, rows.schema)

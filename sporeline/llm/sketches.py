@@ -215,7 +215,8 @@ def near_copies(docs: DataFrame, rule: Rule = Rule(words=5, percent=85)) -> Data
     met = materialize(spark, keys.join(hubs, "key").distinct(), "met")
     clusters = components(met.select(F.col("hub").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "cluster")
     wanted = materialize(spark, named.join(clusters, "node"), "wanted")
-    sets = materialize(spark, texts.join(wanted, "doc_id").mapInArrow(
+    # Texts are dealt by id at every size; a table of wanted sets grows with the documents, so it isn't sent to every task.
+    sets = materialize(spark, texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
         _token_sets(rule), "doc_id long, node long, cluster long, size long, tokens binary"), "sets").withColumn("label", F.col("node"))
     tied = [_compare(sets, rule, "tied")]
     groups = _groups(tied)

@@ -14,6 +14,7 @@ an id come first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -21,7 +22,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,8 +37,10 @@ CHECKPOINT_STEPS = 256
 SCALE_BITS = 18
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-#: Bytes that a worker spends on remembered pieces of text and their ids; longer pieces than LONGEST are not remembered.
-REMEMBERED, LONGEST = 160 << 20, 256
+#: Pieces of text whose ids a worker remembers, about 200 bytes each.
+_REMEMBERED = 1_200_000
+#: The pattern that byte-level tokenizers split by never joins a space to what precedes it if a visible character follows.
+_CUT = re.compile(r" (?=\S)")
 
 
 class Table(NamedTuple):
@@ -97,73 +99,46 @@ def decode(words: np.ndarray, at: int, state: np.ndarray, count: int, table: Tab
     return out.reshape(-1)[:count]
 
 
-class _Pieces:
-    """A tokenizer with the ids of text pieces seen before, kept for the life of a worker."""
+_tokenizers: dict = {}
 
-    def __init__(self, blob: bytes) -> None:
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(blob.decode())
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.spent = 0
-
-    def ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece, as bytes."""
-        new = [p for p in pieces if p not in self.known]
-        fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        found = [fresh[p] if p in fresh else self.known[p] for p in pieces]
-        if self.spent > REMEMBERED:
-            self.known, self.spent = {}, 0
-        kept = {p: i for p, i in fresh.items() if len(p) <= LONGEST}
-        self.known.update(kept)
-        self.spent += sum(200 + len(p) + len(i) for p, i in kept.items())
-        return found
-
-
-_tokenizers: dict[str, _Pieces] = {}
 
-
-def _cuts(texts: pa.Array, data: np.ndarray, offsets: np.ndarray, special: list[str]) -> np.ndarray:
-    """Where pieces of consecutive texts begin.
-
-    Byte-level tokenizers never join a space to what precedes it if a visible
-    character follows, so texts are cut there.  A text that holds one of the
-    tokenizer's added tokens is a piece of its own.
-    """
-    at = np.flatnonzero((data[:-1] == 32) & (data[1:] > 32) & (data[1:] < 127))
-    owner = np.searchsorted(offsets, at, side="right") - 1
-    whole = np.zeros(len(texts), dtype=bool)
-    for token in special:
-        whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-    at = at[(at + 1 < offsets[owner + 1]) & ~whole[owner]]
-    return np.union1d(at, offsets[:-1][np.diff(offsets) > 0])
+def _tokenizer(path: str, blob: bytes) -> tuple:
+    """The tokenizer, the ids of text pieces seen before, and a pattern of its added tokens, kept for the life of a worker."""
+    if path not in _tokenizers:
+        from tokenizers import Tokenizer
+        made = Tokenizer.from_str(blob.decode())
+        added = [re.escape(t.content) for t in made.get_added_tokens_decoder().values()]
+        _tokenizers[path] = made, {}, re.compile("|".join(added) or r"(?!)")
+    return _tokenizers[path]
 
 
 def _tokenise(path: str, model, end: int) -> Callable:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _tokenizers:
-            _tokenizers[path] = _Pieces(model.value)
-        pieces = _tokenizers[path]
+        tokenizer, known, added = _tokenizer(path, model.value)
         range_no, row = TaskContext.get().partitionId(), 0
+        tail = np.array([end], dtype=np.uint32).tobytes()
         for batch in batches:
-            for part, data, offsets in text_slices(batch):
-                cuts = _cuts(part.column("text").fill_null(""), data, offsets, pieces.special)
-                bounds = np.append(cuts, len(data)).astype(np.int32)
-                cut = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-                found = pieces.ids(cut.dictionary.to_pylist())
-                size = np.fromiter((len(f) // 4 for f in found), dtype=np.int64, count=len(found))
-                code = cut.indices.to_numpy()
-                begin, times = (np.cumsum(size) - size)[code], size[code]
-                total = np.append(0, np.cumsum(times))
-                ids = np.frombuffer(b"".join(found), dtype=np.uint32)[np.repeat(begin - total[:-1], times) + np.arange(total[-1])]
-                first = total[np.searchsorted(cuts, offsets)]
-                own = [np.append(ids[a:b], np.uint32(end)) for a, b in zip(first[:-1], first[1:])]
-                rows = np.arange(row, row + len(own))
-                row += len(own)
-                short = [i.astype(np.uint16).tobytes() if i.max() < 1 << 16 else i.tobytes() for i in own]
+            for part, _, _ in text_slices(batch):
+                # Texts are cut before words, where the tokenizer cuts too, and every distinct piece is encoded once.
+                # A text that holds one of the tokenizer's added tokens stays whole.
+                texts = [[text] if added.search(text) else _CUT.split(text) for text in part.column("text").fill_null("").to_pylist()]
+                firsts = tokenizer.encode_batch_fast([pieces[0] for pieces in texts], add_special_tokens=False)
+                seen = set().union(*(pieces[1:] for pieces in texts))
+                new = list(seen.difference(known))
+                if len(known) + len(new) > _REMEMBERED:
+                    known.clear()
+                    new = list(seen)
+                # Remembered without the space that all pieces but the first begin with.
+                for piece, found in zip(new, tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)):
+                    known[piece] = array("I", found.ids).tobytes()
+                ids = [array("I", first.ids).tobytes() + b"".join(map(known.__getitem__, pieces[1:])) + tail for first, pieces in zip(firsts, texts)]
+                rows = np.arange(row, row + len(ids))
+                row += len(ids)
+                short = [np.frombuffer(i, dtype=np.uint32) for i in ids]
+                short = [i.astype(np.uint16).tobytes() if i.max() < 1 << 16 else i.tobytes() for i in short]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), range_no)), pa.array(rows), part.column("doc_id"),
-                     pa.array([len(i) for i in own], pa.int64()), pa.array(short, pa.binary())], ["part", "row", "doc_id", "n", "ids"])
+                    [pa.array(np.full(len(ids), range_no)), pa.array(rows), part.column("doc_id"),
+                     pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(short, pa.binary())], ["part", "row", "doc_id", "n", "ids"])
     return tokenise
 
 

@@ -22,7 +22,7 @@ def test_ids_are_those_of_the_library(spark, monkeypatch):
     texts = ["a  b   c ", " ", "  x", "end<|endoftext|> of text <|endoftext|>", "it's 'so   　 x  y", "é è\tê \n\n z", None, "", "tail  ", "next", "w" * 5000,
              " ".join(rng.choice(["the", "cat's", "12,5", "«É»", "", "\n", "漢字"]) for _ in range(3000))]
     texts += ["".join(rng.choices("ab1' \t é.", k=40)) for _ in range(200)]
-    monkeypatch.setattr(tokens, "REMEMBERED", 5000)
+    monkeypatch.setattr(tokens, "_REMEMBERED", 500)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     blocks, frequencies = tokens.write_tokens(docs, path)
     library, start = Tokenizer.from_file(path), 0

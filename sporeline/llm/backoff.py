@@ -6,12 +6,16 @@ words.  The model is one table with the count of every word and every pair.
 Where all pairs of a document were seen, the logarithms add up to those of its
 pair counts less those of the words between its first and last, less that of
 the number of all words.  So the n-grams of all documents are joined to their
-counts once; only pairs that the model lacks are looked up again by their words.
+counts once; a pair brings along what it is worth if the model lacks it.
 The most frequent n-grams, which make up most of any text, are looked up in a
 small copy that every task holds; only the others are shuffled to the table.
 
-Counts cover the whole corpus.  A word that the model lacks counts as seen
-once.  NULL and empty texts have no words and the score NULL.
+A document that the model has counted scores well whatever it says.  So
+:func:`score_unseen` deals texts into two halves by their hash, which keeps
+equal texts together, and scores each half with a model of the other.
+
+A word that the model lacks counts as seen once.  NULL and empty texts have no
+words and the score NULL.
 """
 
 from __future__ import annotations
@@ -87,43 +91,67 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _looked_up(words: W.Words, at: np.ndarray, carried) -> tuple[np.ndarray, ...]:
-    """The n-grams that make up the scores of a slice: key, text, sign, whether it is carried along, and its place there."""
-    owner = W.owners(words.first)
+def _known(keys: np.ndarray, carried) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams are among the carried ones, and the logarithms of their counts, 0 for others."""
+    hashes, logs = carried.value
+    place = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
+    found = hashes[place] == keys
+    return found, np.where(found, logs[place], 0.0)
+
+
+def _single(words: W.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of words between the first and last of their text, and of words that are a whole text."""
+    lengths = np.diff(words.first)
     last = np.zeros(len(words.hashes), dtype=bool)
-    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
-    alone = np.flatnonzero(last & (np.diff(words.first) == 1)[owner])
-    between = at[~last[at]]
-    key = np.concatenate([_key(words.hashes[at - 1], words.hashes[at]), words.hashes[alone], words.hashes[between]])
-    sign = np.ones(len(key), dtype=np.int8)
-    sign[len(at) + len(alone):] = -1
-    known = carried.value[0]
-    place = np.minimum(np.searchsorted(known, key), len(known) - 1)
-    return key, np.concatenate([owner[at], owner[alone], owner[between]]), sign, known[place] == key, place
-
-
-def _explode(carried, turn: int) -> Callable:
+    last[words.first[1:][lengths > 0] - 1] = True
+    return at[~last[at]], words.first[:-1][lengths == 1]
+
+
+def _explode(carried, log_total: float, turn: int) -> Callable:
+    """N-grams to look up in the table: text, n-gram, sign of its logarithm, and what counts if the model lacks it."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, at in _grams(batches):
-            key, owner, sign, found, _ = _looked_up(words, at, carried)
+            owner = W.owners(words.first)
+            between, alone = _single(words, at)
+            pairs = _key(words.hashes[at - 1], words.hashes[at])
+            known, logs = _known(words.hashes, carried)
+            backoff = math.log(BACKOFF) - log_total + logs[at - 1] + logs[at]
+            key = np.concatenate([pairs, words.hashes[between], words.hashes[alone]])
+            found = np.concatenate([_known(pairs, carried)[0], known[between], known[alone]])
+            sign = np.repeat(np.array([1, -1, 1], dtype=np.int8), [len(at), len(between), len(alone)])
+            unseen = np.concatenate([backoff, np.zeros(len(between) + len(alone))])
             now = ~found & (key % np.uint64(TURNS) == turn)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner[now])), _signed(key[now]), pa.array(sign[now])], ["doc_id", "key", "sign"])
+            text = np.concatenate([owner[at], owner[between], owner[alone]])[now]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), _signed(key[now]), pa.array(sign[now]), pa.array(unseen[now])],
+                                             ["doc_id", "key", "sign", "unseen"])
     return explode
 
 
 def _lengths(carried) -> Callable:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, at in _grams(batches):
-            _, owner, sign, found, place = _looked_up(words, at, carried)
-            worth = np.bincount(owner[found], sign[found] * carried.value[1][place[found]], minlength=part.num_rows)
+            owner = W.owners(words.first)
+            between, alone = _single(words, at)
+            singles = _known(words.hashes, carried)[1]
+            pairs = _known(_key(words.hashes[at - 1], words.hashes[at]), carried)[1]
+            worth = (np.bincount(owner[at], pairs, part.num_rows) - np.bincount(owner[between], singles[between], part.num_rows)
+                     + np.bincount(owner[alone], singles[alone], part.num_rows))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(worth.astype(np.float64))], ["doc_id", "n_words", "carried"])
     return lengths
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, words, at in _grams(batches):
-        a, b = words.hashes[at - 1], words.hashes[at]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(W.owners(words.first)[at])), _signed(_key(a, b)), _signed(a), _signed(b)], ["doc_id", "key", "a", "b"])
+def _rare_pairs(carried) -> Callable:
+    """Pairs that are not carried, with those of their words that are not carried either."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, at in _grams(batches):
+            known = _known(words.hashes, carried)[0]
+            at = at[~(known[at - 1] & known[at])]
+            key = _key(words.hashes[at - 1], words.hashes[at])
+            rare = ~_known(key, carried)[0]
+            at, key = at[rare], key[rare]
+            a, b = (pa.array(words.hashes[i].view(np.int64), mask=known[i]) for i in (at - 1, at))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(W.owners(words.first)[at])), _signed(key), a, b], ["doc_id", "key", "a", "b"])
+    return pairs
 
 
 def train(docs: DataFrame) -> DataFrame:
@@ -143,33 +171,45 @@ def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return key[order], np.log(count[order])
 
 
-def _backed_off(texts: DataFrame, model: DataFrame, log_total: float) -> DataFrame:
-    """_id and _more: what the pairs that the model lacks add to the sum of a document."""
-    unseen = texts.mapInArrow(_pairs, "doc_id long, key long, a long, b long").join(model, "key", "left_anti")
-    return (unseen.select("doc_id", F.explode(F.array("a", "b")).alias("key")).join(model, "key", "left")
-            .groupBy(F.col("doc_id").alias("_id"))
-            .agg((F.sum(F.log(F.coalesce("count", F.lit(1)))) + F.count("*") / 2 * (math.log(BACKOFF) - log_total)).alias("_more")))
+def _rare_words(texts: DataFrame, model: DataFrame, carried) -> DataFrame:
+    """_id and _sum: what words that are not carried add where the model lacks their pair."""
+    unseen = texts.mapInArrow(_rare_pairs(carried), "doc_id long, key long, a long, b long").join(model, "key", "left_anti")
+    return (unseen.select("doc_id", F.explode(F.array_compact(F.array("a", "b"))).alias("key")).join(model, "key")
+            .groupBy(F.col("doc_id").alias("_id")).agg(F.sum(F.log("count")).alias("_sum")))
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id, n_words and ``score``, the mean log score of a word; rows that share a doc_id are scored as one."""
+def _sums(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, n_words and ``total``, the sum of the log scores of all words."""
     spark = docs.sparkSession
-    ship_code(spark)
     texts = docs.select("doc_id", "text")
     total = model.where(F.col("key") == ALL_WORDS).first()
     log_total = math.log(max(total["count"], 1)) if total else 0.0
     carried = spark.sparkContext.broadcast(_carried(model))
-    turns = [_written(texts.mapInArrow(_explode(carried, turn), "doc_id long, key long, sign byte")
+    worth = F.when(F.col("count").isNull(), F.col("unseen")).otherwise(F.col("sign") * F.log("count"))
+    parts = [_written(texts.mapInArrow(_explode(carried, log_total, turn), "doc_id long, key long, sign byte, unseen double")
                       .join(model.where(F.col("key").bitwiseAND(TURNS - 1) == turn), "key", "left")
-                      .groupBy(F.col("doc_id").alias("_id"))
-                      .agg(F.sum(F.col("sign") * F.log(F.coalesce("count", F.lit(1)))).alias("_sum"),
-                           F.count_if(F.col("count").isNull() & (F.col("sign") > 0)).alias("_unseen")), "sums") for turn in range(TURNS)]
-    parts = [t.select("_id", "_sum") for t in turns]
-    if any(not t.where("_unseen > 0").isEmpty() for t in turns):
-        parts.append(_backed_off(texts, model, log_total))
+                      .groupBy(F.col("doc_id").alias("_id")).agg(F.sum(worth).alias("_sum")), "sums") for turn in range(TURNS)]
+    parts.append(_written(_rare_words(texts, model, carried), "sums"))
     sums = reduce(DataFrame.union, parts).groupBy("_id").agg(F.sum("_sum").alias("_sum"))
     lengths = (texts.mapInArrow(_lengths(carried), "doc_id long, n_words long, carried double").groupBy("doc_id")
                .agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("_texts"), F.sum("carried").alias("_carried")))
     told = lengths.join(sums, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    whole = F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") - log_total * F.col("_texts")
-    return told.select("doc_id", "n_words", (whole / F.nullif(F.col("n_words"), F.lit(0))).alias("score"))
+    return told.select("doc_id", "n_words", (F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") - log_total * F.col("_texts")).alias("total"))
+
+
+def _mean(sums: DataFrame) -> DataFrame:
+    return sums.select("doc_id", "n_words", (F.col("total") / F.nullif(F.col("n_words"), F.lit(0))).alias("score"))
+
+
+def score(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, n_words and ``score``, the mean log score of a word; rows that share a doc_id are scored as one."""
+    ship_code(docs.sparkSession)
+    return _mean(_sums(docs, model))
+
+
+def score_unseen(docs: DataFrame) -> DataFrame:
+    """The scores of :func:`score`, each text under a model of the half of the corpus that it is not in."""
+    ship_code(docs.sparkSession)
+    halves = [docs.where(F.xxhash64("text").bitwiseAND(1) == half) for half in (0, 1)]
+    sums = reduce(DataFrame.union, [_written(_sums(own, train(other)), "half") for own, other in (halves, halves[::-1])])
+    return _mean(sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")))

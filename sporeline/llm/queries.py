@@ -80,6 +80,5 @@ def tokenise_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, root: str) -> DataFrame:
-    """How well a model of all documents predicts the words of each."""
-    docs = read_table(spark, root, "documents")
-    return backoff.score(docs, backoff.train(docs))
+    """How well a model of one half of the documents predicts the words of each in the other half."""
+    return backoff.score_unseen(read_table(spark, root, "documents"))

@@ -31,15 +31,22 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = 2) -> Column:
-    """The sorted set of signature hashes of a text."""
-    words = F.concat(F.lit(" ^ "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    common = rf"(?:\^|{'|'.join(sorted(set(anchors)))})(?= )"
-    # Only the space before an anchor is consumed, so chains may overlap.
-    spots = F.regexp_extract_all(words, F.lit(rf" (?=({common}(?:(?: {common})*+ [^ ]+){{{chain}}}) )"), F.lit(1))
-    content = F.regexp_replace(F.array_join(spots, "|"), f" {common}", "")
-    hashed = lambda joined: F.sort_array(F.array_distinct(F.transform(F.split(joined, r"\|"), lambda s: F.xxhash64(s))))
+    """The sorted set of signature hashes of a text, in time proportional to its length."""
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    # Common words are tied to the content word after them: "^~the~first word of~a text".
+    tied = F.regexp_replace(F.concat(F.lit("^~"), words, F.lit(" ")), rf"(?<=[ ~])({'|'.join(sorted(set(anchors)))}) ", "$1~")
+    content = F.filter(F.split(tied, " "), lambda s: (s != "") & ~F.endswith(s, F.lit("~")))
+
+    def hashed(spots: Column) -> Column:
+        def at(spot: Column, i: Column) -> Column:
+            following = F.concat_ws(" ", *[F.substring_index(F.get(spots, i + k), "~", -1) for k in range(chain)])
+            before = F.array_distinct(F.split(F.substring(spot, F.lit(1), F.length(spot) - F.length(F.substring_index(spot, "~", -1)) - 1), "~"))
+            found = F.transform(before, lambda anchor: F.xxhash64(F.concat_ws(" ", anchor, following)))
+            return F.when(F.contains(spot, F.lit("~")) & (i + chain <= F.size(spots)), found).otherwise(F.array().cast("array<bigint>"))
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(spots, at))))
+
     whole = F.array(F.xxhash64(F.coalesce(text, F.lit(""))))
-    return _once(content, lambda joined: F.when(joined == "", whole).otherwise(hashed(joined)))
+    return _once(_once(content, hashed), lambda found: F.when(F.size(found) == 0, whole).otherwise(found))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Helpers on whole tables: code for Python tasks, running totals, connected components."""
+"""Helpers on whole tables: code for Python tasks, running totals, following rows, connected components."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,31 @@ def running_total(df: DataFrame, group: str, order: list, value: str, out: str)
             .drop("_range", "_before", *names))
 
 
+def with_next(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the string ``value`` of the next row by the whole number ``key``; the last row gets that of the first.
+
+    Rows are dealt into ranges of ``key``, each with the first row of the next
+    range as a guest, so values are shuffled once.  NULL keys come first, and
+    rows with equal keys follow each other by ``value``.
+    """
+    spark = df.sparkSession
+    near = F.coalesce(F.col(key).cast("double"), F.lit(-1e300))
+    ranges = partitions(spark) * 2
+    rows = df.withColumn("_near", near)
+    cuts = sorted(set(rows.approxQuantile("_near", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
+    # Large keys may be equal as doubles; they then share a range, where the key itself orders them.
+    dealt = (Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_near", outputCol="_range").transform(rows)
+             if cuts else rows.withColumn("_range", F.lit(0.0))).drop("_near")
+    by_range = Window.orderBy("_range")
+    firsts = dealt.groupBy("_range").agg(F.min(F.struct(key)).alias("_first"))
+    before = materialize(spark, firsts.select("_first", F.coalesce(F.lag("_range").over(by_range), F.max("_range").over(Window.partitionBy())).alias("_before")), "firsts")
+    guests = (dealt.join(F.broadcast(before), F.struct(key).eqNullSafe(F.col("_first")))
+              .groupBy(F.col("_before").alias("_range")).agg(F.min(F.struct(value))[value].alias(value)).withColumn("_guest", F.lit(True)))
+    met = dealt.withColumn("_guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+    following = Window.partitionBy("_range").orderBy("_guest", key, value)
+    return met.withColumn(out, F.lead(value).over(following)).where("not _guest").drop("_range", "_guest")
+
+
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie the larger (or the smaller and own) neighbours of each node to its least neighbour."""
     turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))

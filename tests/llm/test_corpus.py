@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sporeline.llm import backoff, chat, decontaminate, mixing, quality, queries, sharding, similarity, spots, tokens, warc
+from sporeline.llm import backoff, chat, decontaminate, mixing, quality, queries, sharding, similarity, spots, tables, tokens, warc
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOCS = "doc_id long, text string, source string, words string"
@@ -224,6 +224,54 @@ def test_language_scores_match_the_formula(spark, docs, rows, monkeypatch, carri
         assert r.score == (pytest.approx(sum(steps) / len(own)) if own else None)
 
 
+def test_unique_noise_scores_below_normal_text_even_in_copies(spark, empty):
+    rng = random.Random(3)
+    vocabulary = "river stone walks slowly under green trees while birds sing".split()
+    made = [(i, " ".join(rng.choices(vocabulary, k=40))) for i in range(80)]
+    noise = " ".join(f"x{rng.random()}" for _ in range(40))  # Made up for the test.
+    made += [(100, noise), (101, noise), (102, None), (103, "")]
+    got = {r.doc_id: r.score for r in backoff.score_unseen(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert len(got) == 84 and got[102] is None and got[103] is None
+    assert max(got[100], got[101]) < min(got[i] for i in range(80)) - 1
+    assert backoff.score_unseen(empty).count() == 0
+
+
+def plain_signatures(text):
+    words = ["^", *re.sub(r"[\W_]+", " ", (text or "").lower()).split()]
+    content = [i for i, w in enumerate(words) if w not in (*spots.ANCHORS, "^")]
+    found = set()
+    for i, w in enumerate(words):
+        after = [words[k] for k in content if k > i][:2]
+        if w in (*spots.ANCHORS, "^") and len(after) == 2:
+            found.add((w, *after))
+    return found or {text or ""}
+
+
+def test_signatures_are_those_of_a_plain_search(spark, rows):
+    texts = [t for _, t, *_ in rows if len(t or "") < 3000] + ["the", "of the", "one", "The cat of the dog", "the of and cat dog the"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.s for r in df.select("id", spots.signatures(F.col("text")).alias("s")).collect()}
+    plain = [plain_signatures(t) for t in texts]
+    assert [len(got[i]) for i in range(len(texts))] == [len(p) for p in plain]
+    for i in range(1, len(texts)):
+        assert len(set(got[i]) & set(got[i - 1])) == len(plain[i] & plain[i - 1])
+
+
+def test_long_runs_of_common_words_take_linear_time(spark):
+    df = spark.range(1).select(F.concat(F.repeat(F.lit("the of "), 100_000), F.lit("cat dog")).alias("text"))
+    assert df.select(F.size(spots.signatures(F.col("text")))).first()[0] == 3
+
+
+def test_next_text_by_id_also_beyond_exact_doubles(spark):
+    ids = [2 ** 60 + i for i in range(40)] + [-5, 7, 7, None]
+    rows = [(k, f"t{i}") for i, k in enumerate(ids)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    order = [t for _, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))]
+    got = {r.text: r.next_text for r in tables.with_next(df, "doc_id", "text", "next_text").collect()}
+    assert got == dict(zip(order, order[1:] + order[:1]))
+    assert tables.with_next(df.limit(0), "doc_id", "text", "next_text").count() == 0
+
+
 def test_quality_scores_hold_on_unseen_documents(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choices("river stone walks slowly under green trees while birds sing".split(), k=30))

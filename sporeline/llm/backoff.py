@@ -36,10 +36,8 @@ from sporeline.session import materialize
 BACKOFF = 0.4
 #: N-grams are counted inside a task up to so many at a time.
 COUNTED = 8_000_000
-#: So many of the most frequent n-grams go to every task, 16 bytes each.
+#: At most so many of the most frequent n-grams go to every task, 16 bytes each.
 CARRIED = 500_000
-#: Documents are scored in so many turns, a power of two, each with its share of the n-grams, so that only this share is shuffled at a time.
-TURNS = 2
 #: The key under which the model has the number of all words.
 ALL_WORDS = 0
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -107,53 +105,38 @@ def _single(words: W.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[~last[at]], words.first[:-1][lengths == 1]
 
 
-def _explode(carried, log_total: float, turn: int) -> Callable:
-    """N-grams to look up in the table: text, n-gram, sign of its logarithm, and what counts if the model lacks it."""
+def _explode(carried, log_total: float) -> Callable:
+    """N-grams to look up in the table, and a row for each text with the number of its words and the sum of its carried n-grams.
+
+    ``unseen`` is what counts if the model lacks ``key``, as it does that of a
+    text.  ``a`` and ``b`` are the words of the pair that are not carried.
+    """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, at in _grams(batches):
-            owner = W.owners(words.first)
+            owner, lengths, n = W.owners(words.first), np.diff(words.first), part.num_rows
             between, alone = _single(words, at)
-            pairs = _key(words.hashes[at - 1], words.hashes[at])
             known, logs = _known(words.hashes, carried)
+            pairs = _key(words.hashes[at - 1], words.hashes[at])
+            found, pair_logs = _known(pairs, carried)
+            sums = (np.bincount(owner[at], pair_logs, n) - np.bincount(owner[between], logs[between], n)
+                    + np.bincount(owner[alone], logs[alone], n) - log_total * (lengths > 0))
+            at, pairs = at[~found], pairs[~found]
+            between, alone = between[~known[between]], alone[~known[alone]]
+            singles = np.concatenate([between, alone])
+            rest = len(singles) + n
+            a, b = (pa.array(np.append(words.hashes[i].view(np.int64), np.zeros(rest, dtype=np.int64)), mask=np.append(known[i], np.ones(rest, dtype=bool)))
+                    for i in (at - 1, at))
             backoff = math.log(BACKOFF) - log_total + logs[at - 1] + logs[at]
-            key = np.concatenate([pairs, words.hashes[between], words.hashes[alone]])
-            found = np.concatenate([_known(pairs, carried)[0], known[between], known[alone]])
-            sign = np.repeat(np.array([1, -1, 1], dtype=np.int8), [len(at), len(between), len(alone)])
-            unseen = np.concatenate([backoff, np.zeros(len(between) + len(alone))])
-            now = ~found & (key % np.uint64(TURNS) == turn)
-            text = np.concatenate([owner[at], owner[between], owner[alone]])[now]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), _signed(key[now]), pa.array(sign[now]), pa.array(unseen[now])],
-                                             ["doc_id", "key", "sign", "unseen"])
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id").take(pa.array(np.concatenate([owner[at], owner[singles], np.arange(n)]))),
+                _signed(np.concatenate([pairs, words.hashes[singles], W.mix(np.arange(1, n + 1, dtype=np.uint64))])),
+                pa.array(np.repeat(np.array([1, -1, 1], dtype=np.int8), [len(at), len(between), len(alone) + n])),
+                pa.array(np.concatenate([backoff, np.zeros(len(singles)), sums])), a, b,
+                pa.array(np.append(np.zeros(len(at) + len(singles), dtype=np.int64), lengths)),
+            ], ["doc_id", "key", "sign", "unseen", "a", "b", "n_words"])
     return explode
 
 
-def _lengths(carried) -> Callable:
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, at in _grams(batches):
-            owner = W.owners(words.first)
-            between, alone = _single(words, at)
-            singles = _known(words.hashes, carried)[1]
-            pairs = _known(_key(words.hashes[at - 1], words.hashes[at]), carried)[1]
-            worth = (np.bincount(owner[at], pairs, part.num_rows) - np.bincount(owner[between], singles[between], part.num_rows)
-                     + np.bincount(owner[alone], singles[alone], part.num_rows))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(worth.astype(np.float64))], ["doc_id", "n_words", "carried"])
-    return lengths
-
-
-def _rare_pairs(carried) -> Callable:
-    """Pairs that are not carried, with those of their words that are not carried either."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, at in _grams(batches):
-            known = _known(words.hashes, carried)[0]
-            at = at[~(known[at - 1] & known[at])]
-            key = _key(words.hashes[at - 1], words.hashes[at])
-            rare = ~_known(key, carried)[0]
-            at, key = at[rare], key[rare]
-            a, b = (pa.array(words.hashes[i].view(np.int64), mask=known[i]) for i in (at - 1, at))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(W.owners(words.first)[at])), _signed(key), a, b], ["doc_id", "key", "a", "b"])
-    return pairs
-
-
 def train(docs: DataFrame) -> DataFrame:
     """The model as a table of n-gram hashes and counts."""
     ship_code(docs.sparkSession)
@@ -161,40 +144,42 @@ def train(docs: DataFrame) -> DataFrame:
 
 
 def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and log counts of the most frequent n-grams; a lone 0 without value for an empty model."""
-    rows = model.where(F.col("key") != ALL_WORDS).orderBy(F.desc("count"), "key").limit(CARRIED).toArrow()
-    key, count = (rows.column(c).to_numpy() for c in ("key", "count"))
-    if not len(key):
+    """Hashes, in order, and log counts of the most frequent n-grams; a lone 0 without value if there are none."""
+    grams = model.where(F.col("key") != ALL_WORDS).withColumn("level", F.floor(F.log2("count") * 8))
+    least, size = None, 0
+    for level, n in sorted(grams.groupBy("level").count().collect(), reverse=True):
+        size += n
+        if size > CARRIED:
+            break
+        least = level
+    if least is None:
         return np.zeros(1, dtype=np.uint64), np.zeros(1)
-    key = key.view(np.uint64)
+    rows = grams.where(F.col("level") >= least).select("key", "count").toArrow()
+    key, count = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()
     order = np.argsort(key)
     return key[order], np.log(count[order])
 
 
-def _rare_words(texts: DataFrame, model: DataFrame, carried) -> DataFrame:
-    """_id and _sum: what words that are not carried add where the model lacks their pair."""
-    unseen = texts.mapInArrow(_rare_pairs(carried), "doc_id long, key long, a long, b long").join(model, "key", "left_anti")
-    return (unseen.select("doc_id", F.explode(F.array_compact(F.array("a", "b"))).alias("key")).join(model, "key")
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.sum(F.log("count")).alias("_sum")))
-
-
 def _sums(docs: DataFrame, model: DataFrame) -> DataFrame:
     """doc_id, n_words and ``total``, the sum of the log scores of all words."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
     total = model.where(F.col("key") == ALL_WORDS).first()
     log_total = math.log(max(total["count"], 1)) if total else 0.0
     carried = spark.sparkContext.broadcast(_carried(model))
-    worth = F.when(F.col("count").isNull(), F.col("unseen")).otherwise(F.col("sign") * F.log("count"))
-    parts = [_written(texts.mapInArrow(_explode(carried, log_total, turn), "doc_id long, key long, sign byte, unseen double")
-                      .join(model.where(F.col("key").bitwiseAND(TURNS - 1) == turn), "key", "left")
-                      .groupBy(F.col("doc_id").alias("_id")).agg(F.sum(worth).alias("_sum")), "sums") for turn in range(TURNS)]
-    parts.append(_written(_rare_words(texts, model, carried), "sums"))
-    sums = reduce(DataFrame.union, parts).groupBy("_id").agg(F.sum("_sum").alias("_sum"))
-    lengths = (texts.mapInArrow(_lengths(carried), "doc_id long, n_words long, carried double").groupBy("doc_id")
-               .agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("_texts"), F.sum("carried").alias("_carried")))
-    told = lengths.join(sums, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return told.select("doc_id", "n_words", (F.coalesce("_sum", F.lit(0.0)) + F.col("_carried") - log_total * F.col("_texts")).alias("total"))
+    grams = docs.select("doc_id", "text").mapInArrow(_explode(carried, log_total), "doc_id long, key long, sign byte, unseen double, a long, b long, n_words long")
+    lacking = F.col("count").isNull()
+    # Only pairs that the model lacks and whose words are not carried keep a row of their own.
+    met = _written(grams.join(model, "key", "left")
+                   .groupBy("doc_id", F.when(lacking, F.col("a")).alias("a"), F.when(lacking, F.col("b")).alias("b"))
+                   .agg(F.sum("n_words").alias("n_words"), F.count("*").alias("times"),
+                        F.sum(F.when(lacking, F.col("unseen")).otherwise(F.col("sign") * F.log("count"))).alias("total")), "sums")
+    rare = (met.select("doc_id", "times", F.explode(F.array_compact(F.array("a", "b"))).alias("key")).join(model, "key")
+            .select("doc_id", F.lit(0).cast("long").alias("n_words"), (F.col("times") * F.log("count")).alias("total")))
+    return _added(met.select("doc_id", "n_words", "total").union(rare))
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
 
 
 def _mean(sums: DataFrame) -> DataFrame:
@@ -212,4 +197,4 @@ def score_unseen(docs: DataFrame) -> DataFrame:
     ship_code(docs.sparkSession)
     halves = [docs.where(F.xxhash64("text").bitwiseAND(1) == half) for half in (0, 1)]
     sums = reduce(DataFrame.union, [_written(_sums(own, train(other)), "half") for own, other in (halves, halves[::-1])])
-    return _mean(sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")))
+    return _mean(_added(sums))

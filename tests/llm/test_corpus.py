@@ -207,7 +207,7 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert 0 < got[1] < 1 and got[2] == 1 and got[3] == 0
 
 
-@pytest.mark.parametrize("carried", [3, 500_000])
+@pytest.mark.parametrize("carried", [3, 60, 500_000])
 def test_language_scores_match_the_formula(spark, docs, rows, monkeypatch, carried):
     monkeypatch.setattr(backoff, "CARRIED", carried)
     texts = {i: split(t) for i, t, *_ in rows}

@@ -21,6 +21,7 @@ words and the score NULL.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -36,7 +37,7 @@ from sporeline.session import materialize
 BACKOFF = 0.4
 #: N-grams are counted inside a task up to so many at a time.
 COUNTED = 8_000_000
-#: At most so many of the most frequent n-grams go to every task, 16 bytes each.
+#: At most so many of the most frequent words, and as many pairs, go to every task, 16 bytes each.
 CARRIED = 500_000
 #: The key under which the model has the number of all words.
 ALL_WORDS = 0
@@ -44,7 +45,8 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return W.mix(first * np.uint64(3) + W.mix(second))
+    """Hashes of pairs, always odd; those of words are even."""
+    return W.mix(first * np.uint64(3) + W.mix(second)) | np.uint64(1)
 
 
 def _signed(keys: np.ndarray) -> pa.Array:
@@ -67,6 +69,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for part, data, offsets in W.text_slices(batch):
             words = W.hash_words(data, offsets, W.NON_SPACE)
+            words = words._replace(hashes=words.hashes & ~np.uint64(1))
             follows = np.ones(len(words.hashes), dtype=bool)
             follows[words.first[:-1][np.diff(words.first) > 0]] = False
             yield part, words, np.flatnonzero(follows)
@@ -145,16 +148,16 @@ def train(docs: DataFrame) -> DataFrame:
 
 def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, in order, and log counts of the most frequent n-grams; a lone 0 without value if there are none."""
-    grams = model.where(F.col("key") != ALL_WORDS).withColumn("level", F.floor(F.log2("count") * 8))
-    least, size = None, 0
-    for level, n in sorted(grams.groupBy("level").count().collect(), reverse=True):
-        size += n
-        if size > CARRIED:
-            break
-        least = level
-    if least is None:
+    grams = (model.where(F.col("key") != ALL_WORDS)
+             .select("key", "count", F.col("key").bitwiseAND(1).alias("pair"), F.floor(F.log2("count") * 8).alias("level")))
+    size, wanted = Counter(), F.lit(False)
+    for pair, level, n in sorted(grams.groupBy("pair", "level").count().collect(), reverse=True):
+        size[pair] += n
+        if size[pair] <= CARRIED:
+            wanted = wanted | ((F.col("pair") == pair) & (F.col("level") == level))
+    rows = grams.where(wanted).select("key", "count").toArrow()
+    if not rows.num_rows:
         return np.zeros(1, dtype=np.uint64), np.zeros(1)
-    rows = grams.where(F.col("level") >= least).select("key", "count").toArrow()
     key, count = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()
     order = np.argsort(key)
     return key[order], np.log(count[order])

@@ -27,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeline.llm import words as W
@@ -150,12 +150,13 @@ def _carried(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, in order, and log counts of the most frequent n-grams; a lone 0 without value if there are none."""
     grams = (model.where(F.col("key") != ALL_WORDS)
              .select("key", "count", F.col("key").bitwiseAND(1).alias("pair"), F.floor(F.log2("count") * 8).alias("level")))
-    size, wanted = Counter(), F.lit(False)
+    size, least = Counter(), {}
     for pair, level, n in sorted(grams.groupBy("pair", "level").count().collect(), reverse=True):
         size[pair] += n
         if size[pair] <= CARRIED:
-            wanted = wanted | ((F.col("pair") == pair) & (F.col("level") == level))
-    rows = grams.where(wanted).select("key", "count").toArrow()
+            least[pair] = level
+    wanted = [(F.col("pair") == pair) & (F.col("level") >= level) for pair, level in least.items()]
+    rows = grams.where(reduce(Column.__or__, wanted, F.lit(False))).select("key", "count").toArrow()
     if not rows.num_rows:
         return np.zeros(1, dtype=np.uint64), np.zeros(1)
     key, count = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()

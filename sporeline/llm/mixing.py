@@ -114,17 +114,20 @@ def mixture(placed: DataFrame, block_words: int = 2048) -> DataFrame:
 
 
 def whole_documents(docs: DataFrame, weights: list[float], share: float, max_repeats: int, seed: int = 7) -> DataFrame:
-    """The mixture in whole documents: each row as often as the mix reaches its first word.
+    """The mixture in whole documents, in training order: each row as often as the mix reaches its first word.
 
-    Only the last document taken of each source is looked up, so texts are not shuffled.
+    A document stands where the schedule puts the block that holds its first word.
     """
-    spark = docs.sparkSession
     placed = place(docs, weights, share, max_repeats, seed).where("words > 0")
-    key = F.struct("order_key", "doc_id", "words")
-    reached = lambda n: F.max(F.when(F.col("at") + n * F.col("source_words") < F.round("target"), key)).alias(f"_last{n}")
-    last = materialize(spark, placed.groupBy(F.col("source").alias("_source")).agg(*[reached(n) for n in range(max_repeats)]), "last")
-    own = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("order_key"), F.col("doc_id"), word_count(F.col("text")).alias("words"))
-    times = sum((F.when(F.col("_own") <= F.col(f"_last{n}"), 1).otherwise(0) for n in range(max_repeats)), F.lit(0))
-    return (docs.withColumn("_own", own).join(last, F.col("source").eqNullSafe(F.col("_source")))
-            .where("_own.words > 0").withColumn("_times", times).where("_times > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    starts = mixture(placed).where("first_word = 0").select("source_no", "at", "slot", "piece_at")
+    # Rows that share a document id are told apart by their number, in the same order on both sides.
+    one = Window.partitionBy("order_key")
+    known = ["doc_id", "source", "words"]
+    order = (placed.select("order_key", "source_no", "at", F.row_number().over(one.orderBy(*known, "at")).alias("_place"))
+             .join(starts, ["source_no", "at"]).select("order_key", "_place", "slot", "piece_at", "source_no"))
+    texts = (docs.select(F.xxhash64(F.lit(seed), "doc_id").alias("order_key"), F.struct(*docs.columns).alias("_row"),
+                         "doc_id", "source", word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("_text"))
+             .where(F.col("_row.text").rlike(WORD)).withColumn("_row_no", F.row_number().over(one.orderBy(*known, "_text"))).drop(*known, "_text"))
+    # A difference, not an equality, so that texts stay where the numbering put them.
+    return (texts.join(order, (texts["order_key"] == order["order_key"]) & (F.col("_row_no") - F.col("_place") == 0))
+            .orderBy("slot", "piece_at", "source_no").select("_row.*"))

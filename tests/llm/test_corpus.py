@@ -123,6 +123,20 @@ def test_mix_reaches_targets_and_repeats_no_document_too_often(docs, rows, empty
     assert mixing.whole_documents(empty, [1], 1.0, 2).collect() == []
 
 
+def test_whole_documents_come_in_the_order_of_the_schedule(spark):
+    """Made-up documents of 64 words, so that each takes a 32nd of a block; two share an id and one has none."""
+    made = [(i, " ".join([f"d{i}"] * 64), "abc"[i % 3]) for i in range(3000)] + [(5, " ".join(["twin"] * 64), "c"), (None, " ".join(["none"] * 64), "a")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    got = mixing.whole_documents(docs, [5, 2, 1], share=1.0, max_repeats=2).collect()
+    placed = mixing.place(docs, [5, 2, 1], share=1.0, max_repeats=2)
+    starts = sorted((r.slot, r.piece_at, r.source_no, r.doc_id or -1) for r in mixing.mixture(placed).where("first_word = 0").collect())
+    assert [r.doc_id or -1 for r in got] == [s[3] for s in starts]
+    assert {tuple(r) for r in got} <= set(made)
+    shares = [Counter(r.source for r in got[i: i + 1000]) for i in range(0, 3000, 1000)]
+    for source, target in (("a", 0.625), ("b", 0.25), ("c", 0.125)):
+        assert all(s[source] / 1000 == pytest.approx(target, abs=0.08) for s in shares)
+
+
 def test_flow_moves_only_what_does_not_fit():
     rng = random.Random(3)
     for _ in range(200):

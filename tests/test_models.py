@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-
+from pyspark.sql import functions as F
 
 from sporeline.operators import train as TR
 from sporeline.plans import modeling
@@ -73,3 +73,13 @@ def test_reloaded_pipeline_scores_identically(spark, sf001, tmp_path):
     a = TR.score(R.scoring_model(model), rows, ["id"]).orderBy("id").collect()
     b = TR.score(R.scoring_model(again), rows, ["id"]).orderBy("id").collect()
     assert a == b
+
+
+def test_large_training_tables_are_dealt_over_more_tasks(spark):
+    """Made-up vectors that are tiny in files: no task gets many more rows than allowed."""
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(tasks * 2_500).select("id", F.lit(1.0).alias("x"))
+    got = TR.in_order(rows, most_rows=1_000)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 * tasks and max(sizes) < 1_100 and sum(sizes) == tasks * 2_500
+    assert got.rdd.getNumPartitions() == 3 * tasks

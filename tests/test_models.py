@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from sporeline.operators import train as TR
-from sporeline.plans import modeling
+from sporeline.plans import modeling, runs
 from sporeline.plans import recipes as R
 from sporeline.plans.prepare import specimens
 
@@ -83,3 +83,9 @@ def test_large_training_tables_are_dealt_over_more_tasks(spark):
     sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 3 * tasks and max(sizes) < 1_100 and sum(sizes) == tasks * 2_500
     assert got.rdd.getNumPartitions() == 3 * tasks
+
+
+def test_exploratory_rows_are_prepared_once(spark, sf0001):
+    vec, classes = runs.exploratory_vectors(spark, sf0001)
+    assert vec.count() > 0 and len(classes) > 1
+    assert vec.inputFiles() and not any("field_specimens" in f for f in vec.inputFiles())

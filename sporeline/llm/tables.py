@@ -2,35 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-import zipfile
-from pathlib import Path
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sporeline.session import materialize
+from sporeline.session import materialize, ship_code
 
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per Spark application, so that it need not be installed there."""
-    context = spark.sparkContext
-    name = f"sporeline-{context.applicationId}.zip"
-    if any(name in included for included in context._python_includes):
-        return
-    package = Path(__file__).resolve().parents[1]
-    archive = Path(tempfile.mkdtemp(prefix="sporeline-code-")) / name
-    with zipfile.ZipFile(archive, "w") as packed:
-        for source in sorted(package.rglob("*.py")):
-            packed.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
-
-
 def discard(written: DataFrame) -> None:
     """Delete a table that ``materialize`` wrote in this run, once nothing reads it any more."""
     path = written.sparkSession._jvm.org.apache.hadoop.fs.Path(written.written_to)

@@ -145,12 +145,23 @@ def _probes(rule: Rule, ranges: int) -> Callable:
     return probes
 
 
-def _met_tokens(rows: pd.DataFrame) -> pd.DataFrame:
-    """How many tokens of one range each node has in common with others."""
-    joined = {c: np.frombuffer(b"".join(rows[c]), dtype=kind) for c, kind in (("tokens", np.uint32), ("nodes", np.uint64), ("known", np.uint64), ("times", np.int64))}
-    _, node, _, several = _by_token(joined["tokens"], joined["nodes"])
-    node, times = np.unique(node[several & (node != 0)], return_counts=True)
-    return pd.DataFrame({"node": np.concatenate([node, joined["known"]]).view(np.int64), "met": np.concatenate([times, joined["times"]])})
+def _met_tokens(shares: int) -> Callable:
+    """How many tokens of one range each node has in common with others: one row for each share of the nodes."""
+    def met(rows: pd.DataFrame) -> pd.DataFrame:
+        joined = {c: np.frombuffer(b"".join(rows[c]), dtype=kind) for c, kind in (("tokens", np.uint32), ("nodes", np.uint64), ("known", np.uint64), ("times", np.int64))}
+        _, node, _, several = _by_token(joined["tokens"], joined["nodes"])
+        node, times = np.unique(node[several & (node != 0)], return_counts=True)
+        node, times = np.concatenate([node, joined["known"]]), np.concatenate([times, joined["times"]])
+        dealt = _dealt(node % np.uint64(shares), node, times)
+        return pd.DataFrame([(share, *held) for share, held in dealt.items()], columns=["share", "nodes", "times"])
+    return met
+
+
+def _summed(rows: pd.DataFrame) -> pd.DataFrame:
+    """Common tokens of each node of one share, over all ranges."""
+    node, at = np.unique(np.frombuffer(b"".join(rows["nodes"]), dtype=np.int64), return_inverse=True)
+    times = np.frombuffer(b"".join(rows["times"]), dtype=np.int64)
+    return pd.DataFrame({"node": node, "met": np.bincount(at, times, minlength=len(node)).astype(np.int64)})
 
 
 def _open_sets(texts: DataFrame, sizes: DataFrame, rule: Rule) -> DataFrame:
@@ -159,9 +170,12 @@ def _open_sets(texts: DataFrame, sizes: DataFrame, rule: Rule) -> DataFrame:
     Tokens met again in a copy of the same text may count more than once, and
     so may tokens that agree in 32 bits; both only keep a set that could go.
     """
-    ranges = max(partitions(texts.sparkSession), (sizes.agg(F.sum("probed")).first()[0] or 0) // PROBED + 1)
+    probed = sizes.agg(F.sum("probed")).first()[0] or 0
+    ranges, shares = (max(partitions(texts.sparkSession), probed // most + 1) for most in (PROBED, 4 * PROBED))
     probes = texts.mapInArrow(_probes(rule, ranges), "range long, tokens binary, nodes binary, known binary, times binary")
-    met = probes.groupBy("range").applyInPandas(_met_tokens, "node long, met long").groupBy("node").agg(F.sum("met").alias("met"))
+    # A node has common tokens in nearly every range, so ranges tell of many nodes in one row.
+    met = (probes.groupBy("range").applyInPandas(_met_tokens(shares), "share long, nodes binary, times binary")
+           .groupBy("share").applyInPandas(_summed, "node long, met long"))
     spare = F.floor(F.col("size") * (100 - rule.percent) / 100)
     return (sizes.where(F.col("size") >= rule.smallest).join(met, "node", "left")
             .where(F.col("probed") - F.coalesce("met", F.lit(0)) <= spare).select("node"))

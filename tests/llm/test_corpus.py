@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,17 @@ def test_similarity_join_finds_every_link(docs, rows, monkeypatch, words, percen
     assert {r["doc_id"]: (r["size"], r["component"]) for r in found} == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+def test_a_range_of_tokens_tells_of_many_sets_in_few_rows():
+    """Two made-up tokens that 1,000 sets hold, and 500 sets with common tokens counted before."""
+    nodes, known = np.arange(1, 1001, dtype=np.uint64), np.arange(1, 501, dtype=np.uint64)
+    rows = pd.DataFrame({"tokens": [np.full(1000, t, dtype=np.uint32).tobytes() for t in (7, 9)], "nodes": [nodes.tobytes()] * 2,
+                         "known": [known.tobytes(), b""], "times": [np.full(500, 3).tobytes(), b""]})
+    told = similarity._met_tokens(4)(rows)
+    assert sorted(told["share"]) == [0, 1, 2, 3]
+    met = similarity._summed(pd.concat([told, told]))
+    assert dict(zip(met["node"], met["met"])) == {n: 10 if n <= 500 else 4 for n in range(1, 1001)}
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (5, 50)])
 def test_similar_sets_share_keys_and_keys_grow_with_the_set(words, percent):
     rng, rule = np.random.default_rng(4), similarity.Rule(words, percent)

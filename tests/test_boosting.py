@@ -1,6 +1,8 @@
 """Boosted trees on codes; all rows are made up for these tests."""
 
+import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sporeline.operators import boosting
@@ -45,3 +47,16 @@ def test_several_classes_share_one_large_booster(vec, monkeypatch):
     model = TR.fit_multiclass_boosting(three, [0, 2, 4], **{**SETTINGS, "maxDepth": 6})
     got = TR.class_probabilities(model, three, [0, 2, 4], ["id", "class_encoded"]).collect()
     assert len(got) == 900 and all(r.pred_index * 2 == r.class_encoded for r in got)
+
+
+def test_a_level_counts_the_smaller_of_two_siblings(spark, monkeypatch):
+    """Six rows with one code, of which four go left: the left node gets what the right one leaves of their parent."""
+    monkeypatch.setattr(boosting, "BLOCK", 4)
+    rows = boosting._Rows([Row(n=6, codes=bytes([0, 1, 2, 0, 1, 2]), sign=np.ones(6, dtype=np.int8).tobytes(), key=np.arange(6, dtype=np.uint64).tobytes())], [3])
+    rows.draw(True, 0, 1.0)
+    tree = boosting.Tree(np.arange(8) == 1, *[np.full(8, n) for n in (0, 2, 3)])
+    root = rows.histogram(tree, 0, np.array([1]))
+    assert root[0].tolist() == [[2, 2, 2]]
+    assert rows.histogram(tree, 1, np.array([3]))[0].tolist() == [[0, 0, 2]]
+    found = boosting._level(spark.sparkContext.parallelize([rows], 1), tree, 1, root, np.array([0, 6, 4, 2, 0, 0, 0, 0]))
+    assert found[0].tolist() == [[2, 2, 0], [0, 0, 2]] and (found[1] * boosting.UNIT).tolist() == found[0].tolist()

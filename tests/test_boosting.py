@@ -1,7 +1,10 @@
 """Boosted trees on codes; all rows are made up for these tests."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -60,3 +63,29 @@ def test_a_level_counts_the_smaller_of_two_siblings(spark, monkeypatch):
     assert rows.histogram(tree, 1, np.array([3]))[0].tolist() == [[0, 0, 2]]
     found = boosting._level(spark.sparkContext.parallelize([rows], 1), tree, 1, root, np.array([0, 6, 4, 2, 0, 0, 0, 0]))
     assert found[0].tolist() == [[2, 2, 0], [0, 0, 2]] and (found[1] * boosting.UNIT).tolist() == found[0].tolist()
+
+
+def test_training_rows_are_stored_without_their_zeros(vec):
+    rows = boosting._written(vec, TR.classifier("boosted_trees", **SETTINGS))
+    assert {len(r["values"]["values"]) for r in rows.collect()} == {1, 2}
+    short, n = boosting.choose_codes(rows.select("values"), 64)
+    full, m = boosting.choose_codes(vec.select(vector_to_array("features").alias("values")), 64)
+    assert n == m == 6 and short.groups == full.groups
+    assert [(f, t.tolist()) for f, t in short.ordered] == [(f, t.tolist()) for f, t in full.ordered]
+
+
+def test_full_and_short_vectors_give_the_same_features(spark):
+    rows = spark.createDataFrame([((1, None, None, [1.0, 2.0, 3.0]),), ((0, 3, [2], [5.0]),), ((0, 3, [], []),)], f"values {boosting.VECTOR}")
+    assert boosting._values(rows.coalesce(1).toArrow().to_batches()[0]).tolist() == [[1, 2, 3], [0, 0, 5], [0, 0, 0]]
+
+
+def test_many_indicators_make_code_short_enough_to_compile(spark, capsys):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
+    rows = spark.createDataFrame([(1, "v7", 2.5), (2, None, 0.5), (3, "unseen", None)], "id int, shape string, size double").na.fill(0.0)
+    spec = [["shape_v7", "shape", "v7"], ["size", "size", None], *[[f"shape_v{i}", "shape", f"v{i}"] for i in range(300)], ["none", "absent", "v1"]]
+    made = TR.FeatureAssembler(spec).transform(rows)
+    got = {r.id: {i: v for i, v in enumerate(r.features.toArray()) if v} for r in made.collect()}
+    assert got == {1: {0: 1.0, 1: 2.5, 9: 1.0}, 2: {1: 0.5}, 3: {}} and len(made.first().features) == 303
+    made.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
